@@ -1,0 +1,4 @@
+-- Exact number of distinct users with a log of an existing habit per UTC day (the job estimates it).
+SELECT CAST(l.occurred_at AT TIME ZONE 'UTC' AS DATE) AS day, CAST(count(DISTINCT h.user_id) AS DOUBLE) AS active_users
+FROM habit_log l JOIN habit h ON l.habit_id = h.id
+GROUP BY 1
