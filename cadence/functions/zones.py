@@ -51,6 +51,20 @@ def local_date(instant: Column, zone: Column) -> Column:
     return F.to_date(F.from_utc_timestamp(instant, safe_zone(zone)))
 
 
+def local_date_of_valid(instant: Column, zone: Column) -> Column:
+    """Calendar date of ``instant`` in a zone already known to be valid.
+
+    For rows filtered on ``is_valid_zone`` earlier in the plan; skipping the
+    repeated name check keeps plans small.
+    """
+    return F.to_date(F.from_utc_timestamp(instant, zone))
+
+
+def local_time_of_valid(instant: Column, zone: Column) -> Column:
+    """Wall-clock time of ``instant`` in a zone already known to be valid."""
+    return F.from_utc_timestamp(instant, zone).cast("timestamp_ntz")
+
+
 def instant_of_local(wall_time: Column, zone: Column) -> Column:
     """The instant at which ``zone`` shows ``wall_time``.
 

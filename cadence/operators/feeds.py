@@ -131,7 +131,7 @@ def log_feed(habit_log: DataFrame, habit: DataFrame, app_user: DataFrame) -> Dat
     owners = app_user.where(zones.is_valid_zone(F.col("tz"))).select(F.col("id").alias("user_id"), F.col("tz").alias("zone"))
     h = habit.select(F.col("id").alias("habit_id"), "user_id").join(owners, "user_id", "inner")
     joined = habit_log.join(h, "habit_id", "inner")
-    local = zones.local_time(F.col("occurred_at"), F.col("zone"))
+    local = zones.local_time_of_valid(F.col("occurred_at"), F.col("zone"))
     return joined.select(
         "user_id",
         F.col("id").cast("string").alias("id"),

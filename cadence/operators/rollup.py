@@ -105,7 +105,7 @@ def logs_with_bucket(logs: DataFrame, config: DataFrame) -> DataFrame:
         "habit_id", "zone", "period", "week_start_dow", "rolling_len_days", "anchor_date"
     )
     joined = logs.join(cfg, "habit_id", "inner")
-    day = zones.local_date(F.col("occurred_at"), F.col("zone"))
+    day = zones.local_date_of_valid(F.col("occurred_at"), F.col("zone"))
     start = buckets.bucket_start(
         day, F.col("period"), F.col("week_start_dow"), F.col("rolling_len_days"), F.col("anchor_date")
     )

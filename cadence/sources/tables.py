@@ -56,17 +56,16 @@ def check_schema(name: str, declared: T.StructType, stored: T.StructType) -> Non
 def read_table(spark: SparkSession, root: str, name: str, schema: T.StructType | None = None) -> DataFrame:
     """Read table ``name`` below ``root`` with its declared schema.
 
-    The stored footer schema is checked first (a metadata-only read); the
-    data is then scanned with the declared schema so every later projection
-    and filter is pushed to Parquet.  Instants stored without the UTC flag
-    are reinterpreted as UTC.
+    The stored footer schema is checked first (a metadata-only read), then
+    the declared columns are selected, so every later projection and filter
+    is pushed to the Parquet scan.  Instants stored without the UTC flag are
+    reinterpreted as UTC.
     """
     declared = schema or schemas.ALL_TABLES[name]
-    path = table_path(root, name)
-    stored = spark.read.parquet(path).schema
+    df = spark.read.parquet(table_path(root, name))
+    stored = df.schema
     check_schema(name, declared, stored)
     found = {f.name: f.dataType for f in stored.fields}
-    df = spark.read.parquet(path)
     cols = []
     for field in declared.fields:
         col = F.col(field.name)
