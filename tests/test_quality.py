@@ -97,3 +97,16 @@ def test_validate_tables_splits_rows(spark, small_root, scratch):
     bad = found.where(F.col("table_name") == "habit").select("row_key").distinct().count()
     total = spark.read.parquet(f"{small_root}/habit.parquet").count()
     assert kept.count() == total - bad
+
+
+def test_approx_active_users_within_five_percent(spark, small_root):
+    from cadence.plans import loads
+
+    got = {r.day: r.active_users for r in loads.approx_active_users(spark, small_root).collect()}
+    logs = spark.read.parquet(f"{small_root}/habit_log.parquet")
+    habits = spark.read.parquet(f"{small_root}/habit.parquet").select(F.col("id").alias("habit_id"), "user_id")
+    exact = logs.join(habits, "habit_id").groupBy(F.to_date("occurred_at").alias("day")).agg(F.countDistinct("user_id").alias("n"))
+    want = {r.day: r.n for r in exact.collect()}
+    assert set(got) == set(want)
+    for day, n in want.items():
+        assert abs(got[day] - n) <= 0.05 * n
