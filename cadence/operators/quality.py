@@ -94,9 +94,14 @@ def check_constraints(changes: DataFrame) -> DataFrame:
     return both.select("change_id", violations(setting_violations()).alias("violations"))
 
 
+def trim_text(col: Column) -> Column:
+    """Surrounding white space removed."""
+    return F.regexp_replace(col, "^" + text.WHITESPACE + "+|" + text.WHITESPACE + "+$", "")
+
+
 def trimmed(col: Column) -> Column:
     """Surrounding white space removed; blank becomes NULL."""
-    t = F.regexp_replace(col, "^" + text.WHITESPACE + "+|" + text.WHITESPACE + "+$", "")
+    t = trim_text(col)
     return F.when(t != "", t)
 
 
@@ -197,7 +202,7 @@ def table_violations(tables) -> DataFrame:
         + [
             rule(F.length("username") > USERNAME_MAX, "length:username"),
             rule(F.length("password_hash") > TEXT_MAX, "length:password_hash"),
-            rule(~zones.is_valid_zone(F.col("tz")) & F.col("tz").isNotNull(), "zone:tz"),
+            rule(~zones.is_valid_zone(F.col("tz")), "zone:tz"),
         ],
     )
     habit_rules = _row_rules(
