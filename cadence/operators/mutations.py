@@ -165,11 +165,16 @@ def deactivate_habits(changes: DataFrame, habit: DataFrame) -> DataFrame:
 def delete_habits(changes: DataFrame, habit: DataFrame, habit_log: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """``(deleted habits with log counts, remaining habits, remaining logs)``.
 
-    Logs are counted per habit first, so the join to the deleted ids is on
-    one row per habit, not per log.
+    Only logs of deleted habits are counted: the (small) set of deleted ids
+    filters the log table before the aggregation.
     """
     targets = valid_targets(changes, habit, "delete")
-    per_habit = habit_log.groupBy("habit_id").agg(F.count(F.lit(1)).alias("logs_deleted"))
+    per_habit = (
+        habit_log.select("habit_id")
+        .join(targets, "habit_id", "left_semi")
+        .groupBy("habit_id")
+        .agg(F.count(F.lit(1)).alias("logs_deleted"))
+    )
     deleted = targets.join(per_habit, "habit_id", "left").select(
         "habit_id", F.coalesce(F.col("logs_deleted"), F.lit(0)).cast("bigint").alias("logs_deleted")
     )

@@ -171,8 +171,14 @@ class LogChangeState:
         seen = self.outcomes().select("change_id")
         fresh = change_rows.dropDuplicates(["change_id"]).join(seen, "change_id", "left_anti")
         touched_ids = fresh.select(F.col("log_id").alias("id")).distinct()
+        # The id range of the batch is pushed to the scan, so Parquet row-group
+        # statistics skip most of the log table before the semi-join.
+        span = touched_ids.agg(F.min("id").alias("lo"), F.max("id").alias("hi")).first()
+        current = self.current_log()
+        if span["lo"] is not None:
+            current = current.where(F.col("id").between(span["lo"], span["hi"]))
         attempt = self.sink.attempt(batch)
-        before = attempt.write("before", self.current_log().join(touched_ids, "id", "left_semi"))
+        before = attempt.write("before", current.join(touched_ids, "id", "left_semi"))
         staged = attempt.write("staging", changes.fold_log_changes(fresh, before, habit))
         attempt.write("outcomes", staged.where(F.col("kind") == "outcome").select("change_id", "log_id", "action", "outcome"))
         attempt.write(
