@@ -42,6 +42,15 @@ def revoked(user_sessions: DataFrame, records: DataFrame) -> tuple[DataFrame, Da
     )
 
 
+def revoked_for_users(user_sessions: DataFrame, users: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(deleted, remaining)`` sessions after revoking every session of ``users.user_id``."""
+    ids = users.select("user_id").where(F.col("user_id").isNotNull()).distinct()
+    return (
+        user_sessions.join(ids, "user_id", "left_semi"),
+        user_sessions.join(ids, "user_id", "left_anti"),
+    )
+
+
 def _uuid_text(hex64) -> F.Column:
     return F.concat_ws(
         "-",

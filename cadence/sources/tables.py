@@ -53,19 +53,16 @@ def check_schema(name: str, declared: T.StructType, stored: T.StructType) -> Non
         raise SchemaMismatch(f"{name}: " + "; ".join(problems))
 
 
-def read_table(spark: SparkSession, root: str, name: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read table ``name`` below ``root`` with its declared schema.
+def conform(df: DataFrame, name: str, schema: T.StructType | None = None) -> DataFrame:
+    """Check ``df`` against table ``name``'s declared schema and select it typed.
 
-    The stored footer schema is checked first (a metadata-only read), then
-    the declared columns are selected, so every later projection and filter
-    is pushed to the Parquet scan.  Instants stored without the UTC flag are
-    reinterpreted as UTC.
+    Fails on a missing or incompatibly typed column; widens compatible types
+    (an int id to bigint, a narrower decimal) and reinterprets instants
+    stored without the UTC flag as UTC.  Nothing else is changed.
     """
     declared = schema or schemas.ALL_TABLES[name]
-    df = spark.read.parquet(table_path(root, name))
-    stored = df.schema
-    check_schema(name, declared, stored)
-    found = {f.name: f.dataType for f in stored.fields}
+    check_schema(name, declared, df.schema)
+    found = {f.name: f.dataType for f in df.schema.fields}
     cols = []
     for field in declared.fields:
         col = F.col(field.name)
@@ -75,6 +72,32 @@ def read_table(spark: SparkSession, root: str, name: str, schema: T.StructType |
     return df.select(*cols)
 
 
+def read_table(spark: SparkSession, root: str, name: str, schema: T.StructType | None = None) -> DataFrame:
+    """Read table ``name`` below ``root`` with its declared schema.
+
+    The stored footer schema is checked first (a metadata-only read), then
+    the declared columns are selected, so every later projection and filter
+    is pushed to the Parquet scan.
+    """
+    return conform(spark.read.parquet(table_path(root, name)), name, schema)
+
+
+def read_jdbc_table(spark: SparkSession, url: str, name: str, properties: dict | None = None, partitioning: dict | None = None) -> DataFrame:
+    """Read table ``name`` from a relational database with the same checks.
+
+    ``partitioning`` takes Spark's ``column``, ``lowerBound``, ``upperBound``
+    and ``numPartitions`` options so large tables are read in parallel ranges.
+    """
+    reader = spark.read.format("jdbc").option("url", url).option("dbtable", name)
+    for key, value in (properties or {}).items():
+        reader = reader.option(key, value)
+    if partitioning:
+        reader = reader.option("partitionColumn", partitioning["column"])
+        for key in ("lowerBound", "upperBound", "numPartitions"):
+            reader = reader.option(key, str(partitioning[key]))
+    return conform(reader.load(), name)
+
+
 class Tables:
     """Lazily read tables of one folder, each scanned once per job."""
 

@@ -47,3 +47,17 @@ def small_root() -> str:
 @pytest.fixture
 def scratch(tmp_path) -> str:
     return str(tmp_path)
+
+
+def sql_roots() -> list[str]:
+    """Table folders the reference-SQL comparisons run on: small tables and odd rows."""
+    out = [scale_dir("sf0.001")]
+    odd = os.path.join(data_dir(), "odd")
+    if os.path.isdir(odd):
+        out.append(odd)
+    return out
+
+
+@pytest.fixture(params=sql_roots(), ids=lambda p: os.path.basename(p))
+def sql_root(request) -> str:
+    return request.param

@@ -19,9 +19,9 @@ UTC = dt.timezone.utc
 
 
 @pytest.mark.parametrize("name", ["resolve_sessions", "purge_expired_sessions", "revoke_sessions", "classify_requests"])
-def test_matches_reference_sql(spark, small_root, name):
-    df = getattr(jobs, name)(spark, small_root)
-    assert_same(df, small_root, oracles.oracle_sql(name))
+def test_matches_reference_sql(spark, sql_root, name):
+    df = getattr(jobs, name)(spark, sql_root)
+    assert_same(df, sql_root, oracles.oracle_sql(name))
 
 
 def _records(spark, rows):

@@ -26,8 +26,8 @@ def roots():
 
 
 @pytest.mark.parametrize("name", ["delete_logs", "delete_habits", "deactivate_habits"])
-def test_matches_reference_sql(spark, small_root, name):
-    assert_same(getattr(jobs, name)(spark, small_root), small_root, oracles.oracle_sql(name))
+def test_matches_reference_sql(spark, sql_root, name):
+    assert_same(getattr(jobs, name)(spark, sql_root), sql_root, oracles.oracle_sql(name))
 
 
 def _rows(df):

@@ -18,8 +18,8 @@ from compare import assert_same
 
 
 @pytest.mark.parametrize("name", ["check_foreign_keys", "check_unique"])
-def test_matches_reference_sql(spark, small_root, name):
-    assert_same(getattr(jobs, name)(spark, small_root), small_root, oracles.oracle_sql(name))
+def test_matches_reference_sql(spark, sql_root, name):
+    assert_same(getattr(jobs, name)(spark, sql_root), sql_root, oracles.oracle_sql(name))
 
 
 def test_load_tables_counts(spark, small_root):
