@@ -42,6 +42,7 @@ def _payloads(spark, rows):
 
 
 def test_form_reader_rules(spark):
+    # Made-up log-entry bodies, several deliberately malformed.
     rows = [
         ("application/json", '{"habitId": "5", "qty": 2.5, "date": "2025-03-09T02:30"}'),
         ("application/json", '{"habitId": " 5", "qty": "yes", "date": "2025-03-09"}'),
@@ -51,6 +52,8 @@ def test_form_reader_rules(spark):
         ("application/json", '{"habitId": "0", "qty": "inf", "date": "2025-02-30T10:00"}'),
         ("application/json", "{not json"),
         ("application/x-www-form-urlencoded", "habitId=3&qty=1e999&date=+"),
+        ("application/x-www-form-urlencoded", "habitId=4&qty=-nan&date=2025-01-01T10:00"),
+        ("application/x-www-form-urlencoded", "habitId=4&qty=NaN&date=2025-01-01T10:00"),
     ]
     got = {r.payload_id: r for r in payloads.form_reader(_payloads(spark, rows)).collect()}
     assert got[1].errors is None and got[1].habit_id == 5 and got[1].qty == 2.5
@@ -68,6 +71,8 @@ def test_form_reader_rules(spark):
     assert got[6].qty == float("inf")
     assert got[7].errors == "invalid input: habitId: is required; qty: is required; date: is required"
     assert got[8].errors == "invalid input: qty: must be a number; date: is required"
+    assert got[9].errors == "invalid input: qty: must be a number"
+    assert got[10].errors is None and got[10].qty != got[10].qty
 
 
 def test_check_constraints_rules(spark):
