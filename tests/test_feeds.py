@@ -102,3 +102,49 @@ def test_import_rejects_bad_documents(spark):
     assert got[(9, "habit", 0)].ext_id is None and got[(9, "habit", 0)].goal is None
     assert got[(9, "habit", 1)].ext_id == "7" and got[(9, "habit", 1)].goal == 2.0 and got[(9, "habit", 1)].unit is None
     assert got[(9, "log", 0)].qty == 1.5 and got[(9, "log", 0)].habit_ext_id == "7"
+
+
+def test_restore_export_outcomes(spark):
+    import datetime as dt
+
+    from cadence.operators import restore
+    from cadence.sources import schemas
+
+    users = spark.createDataFrame(
+        [(1, None, "America/Toronto", None, "a", ""), (2, None, "Mars/Base", None, "b", "")], schemas.APP_USER
+    )
+    habit = spark.createDataFrame([(10, 1, "x", None, "sum", None, None, "daily", 1, 1, None, None, None, True, None)], schemas.HABIT)
+    logs = spark.createDataFrame([(100, 10, None, None, None, None)], schemas.HABIT_LOG)
+    # Made-up export files: one valid with every element outcome, one for an
+    # uploader with a bad zone, one for an unknown uploader, one not JSON.
+    doc1 = (
+        '{"habits": [{"id": "h1", "name": "Run", "unit": "", "goal": 2.005},'
+        ' {"id": "h2", "name": "  ", "goal": 1}, {"id": "h3", "name": "Big", "goal": 1e12},'
+        ' {"id": "h1", "name": "Run again", "unit": "km"}],'
+        ' "logs": [{"id": "l1", "habitId": "h1", "date": "2025-03-09T02:30", "qty": 1.005},'
+        ' {"id": "l2", "habitId": "h2", "date": "2025-01-01T10:00", "qty": 1},'
+        ' {"id": "l3", "habitId": "h1", "date": "2025-01-01", "qty": 1},'
+        ' {"id": "l4", "habitId": "h1", "date": "2025-01-01T10:00", "qty": -1},'
+        ' {"id": "l5", "habitId": "h1", "date": "2025-01-01T10:00"}]}'
+    )
+    doc2 = '{"habits": [{"id": "h1", "name": "Walk"}], "logs": [{"id": "l1", "habitId": "h1", "date": "2025-01-01T10:00", "qty": 1}]}'
+    doc3 = '{"habits": [{"id": "h1", "name": "Walk"}], "logs": []}'
+    up = dt.datetime(2025, 6, 1, tzinfo=dt.timezone.utc)
+    docs = spark.createDataFrame(
+        [(1, 1, up, "a.json", doc1), (2, 2, up, "b.json", doc2), (3, 9, up, "c.json", doc3), (4, 1, up, "d.json", "[1]")],
+        schemas.IMPORT_DOC,
+    )
+    outcomes, new_habits, new_logs = restore.restore(docs, users, habit, logs)
+    got = {(r.doc_id, r.kind, r.ordinal): (r.outcome, r.new_id) for r in outcomes.collect()}
+    assert [got[(1, "habit", i)][0] for i in range(4)] == ["created", "bad_name", "bad_goal", "created"]
+    assert [got[(1, "log", i)][0] for i in range(5)] == ["created", "unknown_habit", "bad_date", "bad_qty", "bad_qty"]
+    assert got[(2, "habit", 0)][0] == "created" and got[(2, "log", 0)][0] == "bad_zone"
+    assert got[(3, "habit", 0)][0] == "unknown_user"
+    assert got[(4, "rejected", None)] == ("not_json", None)
+    h = {r.id: r for r in new_habits.collect()}
+    first = h[got[(1, "habit", 0)][1]]
+    assert first.unit_label is None and str(first.target_per_period) == "2.01" and first.user_id == 1
+    assert min(h) > 10
+    log = new_logs.collect()
+    assert len(log) == 1 and log[0].habit_id == first.id and str(log[0].quantity) == "1.01"
+    assert log[0].occurred_at.replace(tzinfo=None) == dt.datetime(2025, 3, 9, 7, 30) and log[0].id > 100
