@@ -168,7 +168,7 @@ class LogChangeState:
         """Apply one batch of changes once, recording touched logs before and after."""
         if self.sink.is_committed(batch):
             return
-        seen = self.outcomes().select("change_id")
+        seen = self.sink.seen_keys("outcomes", OUTCOME_SCHEMA, "change_id", change_rows)
         fresh = change_rows.dropDuplicates(["change_id"]).join(seen, "change_id", "left_anti")
         touched_ids = fresh.select(F.col("log_id").alias("id")).distinct()
         # The id range of the batch is pushed to the scan, so Parquet row-group
