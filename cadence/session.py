@@ -26,6 +26,9 @@ JOB_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A JSON object that repeats a key is still one object; like common JSON
+    # readers, keep the last value instead of rejecting the document.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 

@@ -91,6 +91,7 @@ def test_import_rejects_bad_documents(spark):
         (8, '{"habits": []}'),
         (9, '{"habits": [{"id": 5, "name": "x", "goal": "3"}, {"id": "7", "name": "y", "unit": null, "goal": 2}], "logs": [{"id": "1", "habitId": "7", "qty": 1.5, "date": "2025-01-01T10:00"}]}'),
         (10, '{"habits": [], "logs": []} trailing'),
+        (11, '{"habits": {}, "logs": [], "habits": []}'),
     ]
     df = spark.createDataFrame([(i, 1, b) for i, b in bodies], "doc_id long, user_id long, body string")
     got = {(r.doc_id, r.kind, r.ordinal): r for r in documents.import_elements(df).collect()}
@@ -99,6 +100,7 @@ def test_import_rejects_bad_documents(spark):
         2: "not_json", 3: "not_json", 4: "not_json", 5: "not_json", 6: "habits_not_array",
         7: "logs_not_array", 8: "logs_not_array", 10: "not_json",
     }
+    assert 11 not in reasons
     assert got[(9, "habit", 0)].ext_id is None and got[(9, "habit", 0)].goal is None
     assert got[(9, "habit", 1)].ext_id == "7" and got[(9, "habit", 1)].goal == 2.0 and got[(9, "habit", 1)].unit is None
     assert got[(9, "log", 0)].qty == 1.5 and got[(9, "log", 0)].habit_ext_id == "7"
