@@ -179,7 +179,7 @@ class LogChangeState:
             current = current.where(F.col("id").between(span["lo"], span["hi"]))
         attempt = self.sink.attempt(batch)
         before = attempt.write("before", current.join(touched_ids, "id", "left_semi"))
-        staged = attempt.write("staging", changes.fold_log_changes(fresh, before, habit))
+        staged = attempt.write("staging", changes.resolve_log_changes(fresh, before, habit))
         attempt.write("outcomes", staged.where(F.col("kind") == "outcome").select("change_id", "log_id", "action", "outcome"))
         attempt.write(
             "deltas",

@@ -268,3 +268,36 @@ def test_natural_key_load_outcomes(spark):
     swim = got[("habit", 1)].new_id
     assert got[("log", 2)].habit_id == swim and got[("log", 1)].habit_id == 10
     assert new_habits.count() == 1 and new_logs.count() == 2 and swim > 12
+
+
+def test_log_changes_both_paths_match_replay(spark):
+    import datetime as dt
+
+    from cadence.sources import schemas
+
+    t0 = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
+    habits = spark.createDataFrame([(10, 1), (11, 1), (20, 2)], "id long, user_id long")
+    logs = spark.createDataFrame(
+        [(i, 10, t0, decimal.Decimal("1.00"), None, t0) for i in (1, 2, 3, 4)], schemas.HABIT_LOG
+    )
+    # Made-up change feed: log 1 moves to user 2's habit, then both users act on it;
+    # log 2 gets many edits and a delete; log 3 is edited by a stranger; 99 does not exist.
+    rows = [
+        (1, "update", 1, 1, 20, "2.00"), (2, "update", 1, 1, 10, "3.00"), (3, "update", 1, 2, 10, "4.00"),
+        (4, "delete", 1, 1, None, None), (5, "delete", 1, 2, None, None), (6, "update", 1, 2, 20, "5.00"),
+        (7, "update", 3, 7, 11, "1.00"), (8, "delete", 99, None, None, None),
+        (9, "update", 4, None, 99, "1.00"), (10, "update", 4, None, 11, "-1.00"),
+    ]
+    rows += [(100 + i, "update", 2, 1, 11 if i % 2 else 10, f"{i}.00") for i in range(60)]
+    rows += [(200, "delete", 2, None, None, None), (201, "update", 2, 1, 10, "9.00")]
+    ch = spark.createDataFrame(
+        [(cid, t0, a, lid, uid, hid, t0 + dt.timedelta(hours=cid), decimal.Decimal(q) if q else None, None)
+         for cid, a, lid, uid, hid, q in rows],
+        schemas.LOG_CHANGE,
+    ).withColumn("occurred_at", F.when(F.col("action") == "update", F.col("occurred_at")))
+    outcomes, new_log = changes.apply_log_changes(ch, logs, habits)
+    want_out, want_state = brute_log_changes(_rows(logs), _rows(habits), _rows(ch))
+    assert {r.change_id: r.outcome for r in outcomes.collect()} == want_out
+    got_log = {r.id: (r.habit_id, r.quantity) for r in new_log.collect()}
+    assert got_log == {k: (v["habit_id"], v["quantity"]) for k, v in want_state.items()}
+    assert want_out[3] == "applied" and want_out[2] == "not_owner" and want_out[201] == "noop"
