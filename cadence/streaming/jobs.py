@@ -127,12 +127,20 @@ def stream_access_log(
 # ------------------------------------------------------------ log changes
 
 LOG_STATE = T.StructType(list(schemas.HABIT_LOG.fields) + [T.StructField("exists", T.BooleanType())])
-OUTCOME_SCHEMA = T.StructType(
+# Rows of changes.resolve_log_changes: one per change ('outcome') or touched log ('final').
+RESOLVED_SCHEMA = T.StructType(
     [
-        T.StructField("change_id", T.LongType()),
+        T.StructField("kind", T.StringType()),
         T.StructField("log_id", T.LongType()),
+        T.StructField("change_id", T.LongType()),
         T.StructField("action", T.StringType()),
         T.StructField("outcome", T.StringType()),
+        T.StructField("exists", T.BooleanType()),
+        T.StructField("habit_id", T.LongType()),
+        T.StructField("occurred_at", T.TimestampType()),
+        T.StructField("quantity", T.DecimalType(12, 2)),
+        T.StructField("note", T.StringType()),
+        T.StructField("created_at", T.TimestampType()),
     ]
 )
 
@@ -150,12 +158,18 @@ class LogChangeState:
         self.sink = BatchSink(spark, root)
         self.base_log = base_log
 
+    def _resolved(self, keep_batch: bool = False) -> DataFrame:
+        return self.sink.read("resolved", RESOLVED_SCHEMA, keep_batch=keep_batch)
+
     def outcomes(self) -> DataFrame:
-        return self.sink.read("outcomes", OUTCOME_SCHEMA)
+        return self._resolved().where(F.col("kind") == "outcome").select("change_id", "log_id", "action", "outcome")
+
+    def _states(self, keep_batch: bool = False) -> DataFrame:
+        return self._resolved(keep_batch).where(F.col("kind") == "final").withColumnRenamed("log_id", "id")
 
     def deltas(self) -> DataFrame:
         """Newest recorded state per touched log (batch ids are numeric)."""
-        rows = self.sink.read("deltas", LOG_STATE, keep_batch=True).withColumn("_v", F.col("batch").cast("bigint"))
+        rows = self._states(keep_batch=True).withColumn("_v", F.col("batch").cast("bigint"))
         latest = rows.groupBy("id").agg(F.max_by(F.struct(*[c for c in LOG_STATE.fieldNames() if c != "id"]), "_v").alias("_s"))
         return latest.select("id", *[F.col(f"_s.{c}").alias(c) for c in LOG_STATE.fieldNames() if c != "id"])
 
@@ -168,7 +182,7 @@ class LogChangeState:
         """Apply one batch of changes once, recording touched logs before and after."""
         if self.sink.is_committed(batch):
             return
-        seen = self.sink.seen_keys("outcomes", OUTCOME_SCHEMA, "change_id", change_rows)
+        seen = self.sink.seen_keys("resolved", RESOLVED_SCHEMA, "change_id", change_rows)
         fresh = change_rows.dropDuplicates(["change_id"]).join(seen, "change_id", "left_anti")
         touched_ids = fresh.select(F.col("log_id").alias("id")).distinct()
         # The id range of the batch is pushed to the scan, so Parquet row-group
@@ -179,20 +193,14 @@ class LogChangeState:
             current = current.where(F.col("id").between(span["lo"], span["hi"]))
         attempt = self.sink.attempt(batch)
         before = attempt.write("before", current.join(touched_ids, "id", "left_semi"))
-        staged = attempt.write("staging", changes.resolve_log_changes(fresh, before, habit))
-        attempt.write("outcomes", staged.where(F.col("kind") == "outcome").select("change_id", "log_id", "action", "outcome"))
-        attempt.write(
-            "deltas",
-            staged.where(F.col("kind") == "final").select(
-                F.col("log_id").alias("id"), "habit_id", "occurred_at", "quantity", "note", "created_at", "exists"
-            ),
-        )
+        # One write holds both the per-change outcomes and the touched logs' new states.
+        attempt.write("resolved", changes.resolve_log_changes(fresh, before, habit))
         attempt.commit()
 
     def touched(self, batch: str) -> DataFrame:
         """Habit and time of every log a committed batch touched, before and after it."""
         before = self.sink.read("before", schemas.HABIT_LOG, keep_batch=True).where(F.col("batch") == batch)
-        after = self.sink.read("deltas", LOG_STATE, keep_batch=True).where(F.col("batch") == batch)
+        after = self._states(keep_batch=True).where(F.col("batch") == batch)
         cols = ["id", "habit_id", "occurred_at"]
         return before.select(*cols).unionByName(after.select(*cols)).where(F.col("habit_id").isNotNull())
 
