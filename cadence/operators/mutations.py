@@ -16,9 +16,6 @@ from cadence.functions import zones
 from cadence.operators import ids, quality
 from cadence.sources.schemas import HABIT
 
-HABIT_KEYS = ["id", "user_id"]
-
-
 # ---------------------------------------------------------------- habits
 
 

@@ -30,21 +30,6 @@ from cadence.operators import buckets
 
 AGGS = ("sum", "count", "boolean")
 
-CONFIG_COLUMNS = [
-    "habit_id",
-    "user_id",
-    "zone",
-    "zone_valid",
-    "agg",
-    "period",
-    "target_per_period",
-    "week_start_dow",
-    "rolling_len_days",
-    "anchor_date",
-    "is_active",
-]
-
-
 def effective_config(habit: DataFrame, app_user: DataFrame) -> DataFrame:
     """Each habit with its owner and the zone its periods are computed in.
 

@@ -37,9 +37,6 @@ HABIT_SETTINGS = [
     T.StructField("is_active", T.BooleanType()),
 ]
 
-# The twelve columns a full habit update replaces.
-HABIT_SETTING_NAMES = [f.name for f in HABIT_SETTINGS]
-
 HABIT = T.StructType(
     [T.StructField("id", T.LongType()), T.StructField("user_id", T.LongType())]
     + HABIT_SETTINGS
@@ -170,22 +167,3 @@ RAW_INPUTS = {
 
 ALL_TABLES = {**STORED_TABLES, **RAW_INPUTS}
 
-# Client feed shapes.
-HABIT_FEED = T.StructType(
-    [
-        T.StructField("id", T.StringType()),
-        T.StructField("name", T.StringType()),
-        T.StructField("unit", T.StringType()),
-        T.StructField("goal", T.DoubleType()),
-    ]
-)
-
-LOG_FEED = T.StructType(
-    [
-        T.StructField("id", T.StringType()),
-        T.StructField("habitId", T.StringType()),
-        T.StructField("date", T.StringType()),
-        T.StructField("date_display", T.StringType()),
-        T.StructField("qty", T.DoubleType()),
-    ]
-)

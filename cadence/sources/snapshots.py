@@ -11,7 +11,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cadence.session import new_output_dir
 
@@ -29,16 +28,6 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     return spark.read.schema(df.schema).parquet(path) if not partition_by else spark.read.parquet(path)
 
 
-def write_json_lines(df: DataFrame, path: str) -> None:
-    """Write ``df`` as JSON lines at the new folder ``path``."""
-    df.write.mode("errorifexists").option("ignoreNullFields", "true").json(path)
-
-
-def write_text_lines(lines: DataFrame, path: str) -> None:
-    """Write a one-string-column DataFrame as text lines at ``path``."""
-    lines.write.mode("errorifexists").text(path)
-
-
 class Snapshot:
     """A fresh output folder of one job run, holding named tables."""
 
@@ -54,13 +43,3 @@ class Snapshot:
 
     def write(self, name: str, df: DataFrame, **kwargs) -> DataFrame:
         return write_table(df, self.table_path(name), **kwargs)
-
-    def write_json(self, name: str, df: DataFrame) -> str:
-        path = self.path(name)
-        write_json_lines(df, path)
-        return path
-
-
-def count_rows(df: DataFrame) -> DataFrame:
-    """One-row DataFrame with the row count of ``df``."""
-    return df.agg(F.count(F.lit(1)).alias("rows"))

@@ -124,3 +124,13 @@ def test_open_sessions_tokens_unique(spark):
     assert set(got) == {1, 2} and got[2].user_id == 2
     assert got[1].session_token != got[2].session_token
     assert got[1].expires_at - got[1].created_at == dt.timedelta(hours=720)
+
+
+def test_revoke_all_sessions_of_users(spark, small_root):
+    from cadence.sources.tables import Tables
+
+    t = Tables(spark, small_root)
+    some = t.user_sessions.select("user_id").distinct().limit(3)
+    deleted, remaining = sessions.revoked_for_users(t.user_sessions, some)
+    assert deleted.count() + remaining.count() == t.user_sessions.count()
+    assert remaining.join(some, "user_id", "left_semi").count() == 0
