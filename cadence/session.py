@@ -59,9 +59,19 @@ def work_dir(spark: SparkSession) -> str:
 
     Taken from the session's checkpoint directory (``spark.checkpoint.dir``
     on a cluster).  Only when none is set is a new local folder created and
-    registered, as in tests and single-machine runs.
+    registered, as in tests and single-machine runs.  Sessions without a
+    local SparkContext (Spark Connect) use the setting alone.
     """
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        sc = None
+    if sc is None:
+        configured = spark.conf.get(CHECKPOINT_CONF, None)
+        if not configured:
+            configured = tempfile.mkdtemp(prefix="cadence-")
+            spark.conf.set(CHECKPOINT_CONF, configured)
+        return configured
     current = sc.getCheckpointDir()
     if current:
         return current
