@@ -149,15 +149,35 @@ class LogChangeState:
     """The log table maintained under a stream of edits and deletes.
 
     The stored table is never rewritten.  Each batch records the final state
-    of every log it touched; the current table is the stored one without
-    touched ids plus the newest recorded state of each touched log that
-    still exists (merge on read).
+    of every log it touched; the current table is the newest base (the
+    stored table, or the latest compacted snapshot) without touched ids plus
+    the newest recorded state of each log touched since, when it still
+    exists (merge on read).  ``compact`` writes the current table as a new
+    base so reads stay bounded however long the stream runs.
     """
 
     def __init__(self, spark: SparkSession, root: str, base_log: DataFrame):
         self.sink = BatchSink(spark, root)
+        self.compactions = BatchSink(spark, os.path.join(root, "compactions"))
         self.base_log = base_log
 
+    def _base(self) -> tuple[DataFrame, int | None]:
+        """The newest base table and the batch it covers (None for the stored table)."""
+        upto = self.compactions.commits().agg(F.max(F.col("batch").cast("bigint"))).first()[0]
+        if upto is None:
+            return self.base_log, None
+        snapshot = self.compactions.read("log", schemas.HABIT_LOG, keep_batch=True)
+        return snapshot.where(F.col("batch") == str(upto)).drop("batch", "attempt"), int(upto)
+
+    def compact(self, upto_batch: int) -> None:
+        """Write the current table as the base covering batches up to ``upto_batch``."""
+        key = str(upto_batch)
+        if self.compactions.is_committed(key):
+            return
+        attempt = self.compactions.attempt(key)
+        attempt.write("log", self.current_log())
+        attempt.commit()
+
     def _resolved(self, keep_batch: bool = False) -> DataFrame:
         return self.sink.read("resolved", RESOLVED_SCHEMA, keep_batch=keep_batch)
 
@@ -167,16 +187,19 @@ class LogChangeState:
     def _states(self, keep_batch: bool = False) -> DataFrame:
         return self._resolved(keep_batch).where(F.col("kind") == "final").withColumnRenamed("log_id", "id")
 
-    def deltas(self) -> DataFrame:
-        """Newest recorded state per touched log (batch ids are numeric)."""
+    def deltas(self, after: int | None = None) -> DataFrame:
+        """Newest recorded state per log touched after batch ``after`` (batch ids are numeric)."""
         rows = self._states(keep_batch=True).withColumn("_v", F.col("batch").cast("bigint"))
+        if after is not None:
+            rows = rows.where(F.col("_v") > F.lit(after))
         latest = rows.groupBy("id").agg(F.max_by(F.struct(*[c for c in LOG_STATE.fieldNames() if c != "id"]), "_v").alias("_s"))
         return latest.select("id", *[F.col(f"_s.{c}").alias(c) for c in LOG_STATE.fieldNames() if c != "id"])
 
     def current_log(self) -> DataFrame:
-        d = self.deltas()
+        base, upto = self._base()
+        d = self.deltas(after=upto)
         kept = d.where(F.col("exists")).select(*schemas.HABIT_LOG.fieldNames())
-        return self.base_log.join(d.select("id"), "id", "left_anti").unionByName(kept)
+        return base.join(d.select("id"), "id", "left_anti").unionByName(kept)
 
     def apply(self, batch: str, change_rows: DataFrame, habit: DataFrame) -> None:
         """Apply one batch of changes once, recording touched logs before and after."""
@@ -211,8 +234,13 @@ def stream_apply_log_changes(
     output: str | None = None,
     source: str | None = None,
     files_per_trigger: int = FILES_PER_TRIGGER,
+    compact_every: int | None = None,
 ) -> DataFrame:
-    """Apply the log change feed as an upsert and delete stream; returns every outcome."""
+    """Apply the log change feed as an upsert and delete stream; returns every outcome.
+
+    With ``compact_every`` set, the maintained table is rewritten as a new
+    base after every that many batches.
+    """
     configure(spark)
     tables = Tables(spark, root)
     out = output or new_output_dir(spark, "stream_apply_log_changes")
@@ -221,6 +249,8 @@ def stream_apply_log_changes(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         state.apply(str(batch_id), batch, habits)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            state.compact(batch_id)
 
     stream = _source(spark, _input_path(root, "log_change", source), schemas.LOG_CHANGE, files_per_trigger)
     _run(stream, handle, os.path.join(out, "_checkpoint"), "apply_log_changes")
