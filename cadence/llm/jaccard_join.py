@@ -7,12 +7,15 @@ group: pairs of groups are filtered by size and place, and only pairs that pass
 are expanded to members and verified on whole sets.
 
 Links are wanted for their components, so large groups of copies need no pair
-for each two members.  First every set is verified against one set per prefix
-shingle; then only sets that still lie in different components are paired.
+for each two members.  Every set is first verified against a few others that share
+a prefix shingle, in rounds, as long as that links many.  Then all pairs of sets
+that still lie in different components are verified.
 """
 
 from __future__ import annotations
 
+import itertools
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -21,6 +24,8 @@ from pyspark.sql import functions as F
 from cadence.llm import blocks, tokens
 from cadence.llm.components import components
 
+# Each set is verified against this many others per round, before all pairs that are left.
+PARTNERS = 8
 SIGNED = """id long, n_shingles long, set_key long, group_key long, n_single long,
 prefix array<long>, shingles array<long>"""
 
@@ -105,6 +110,18 @@ def _may_link(a: str, b: str, percent: int) -> F.Column:
     )
 
 
+def _some_partners(near: DataFrame, key: str) -> DataFrame:
+    """Up to ``PARTNERS`` of the sets ``a`` near each key."""
+    return near.groupBy(key, F.pmod(F.xxhash64("a"), F.lit(PARTNERS))).agg(F.min("a").alias("a")).select(key, "a")
+
+
+def _open_places(places: DataFrame, parts: DataFrame) -> DataFrame:
+    """The places of prefix shingles whose sets lie in several components, with each one's largest component."""
+    placed = places.join(parts, "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
+    mains = placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.mode("component").alias("main"))
+    return blocks.stored(placed.join(mains.where("low != high").select("shingle", "main"), "shingle"), "open-places")
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) of sets that are similar enough."""
     whole = sets.select("set_key", "shingles")
@@ -127,6 +144,7 @@ def link_near_copies(
     signed = blocks.stored(_signed(docs, id_column, text_column, percent, words), "shingle-sets")
     sets = signed.where("size(shingles) > 0").dropDuplicates(["set_key"]).withColumnRenamed("n_shingles", "size")
     sets = blocks.stored(sets.select("set_key", "group_key", "size", "n_single", "prefix", "shingles"), "distinct-sets")
+    n_sets = sets.count()
     groups = sets.groupBy("group_key").agg(F.min("set_key").alias("lead"))
     members = sets.select("set_key", "group_key").join(groups, "group_key")
     places = sets.select("set_key", "group_key", "size", "n_single", F.posexplode("prefix").alias("k", "shingle")).select(
@@ -137,21 +155,30 @@ def link_near_copies(
     heads = led.groupBy("shingle").agg(F.min(F.struct("set_key", "group_key", "size", "place")).alias("h"))
     heads = heads.select("shingle", "h.*")
     near = led.alias("x").join(heads.alias("y"), "shingle").where("x.group_key != y.group_key").where(_may_link("x", "y", percent))
-    near = near.select(F.col("x.group_key").alias("group_key"), F.col("y.set_key").alias("a")).distinct()
+    near = _some_partners(near.select("x.group_key", F.col("y.set_key").alias("a")), "group_key")
     expanded = near.join(members.select("group_key", "set_key"), "group_key").select("a", F.col("set_key").alias("b"))
     inside = members.where("set_key != lead").select(F.col("lead").alias("a"), F.col("set_key").alias("b"))
     links = blocks.stored(_verified(expanded.union(inside).distinct(), sets, percent), "links")
 
-    parts = components(links).withColumnRenamed("node", "set_key")
-    placed = places.join(parts, "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
-    mixed = placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.mode("component").alias("main"))
-    placed = blocks.stored(placed.join(mixed.where("low != high").select("shingle", "main"), "shingle"), "open-places")
-    apart = placed.where("component != main").alias("x").join(placed.alias("y"), "shingle")
-    apart = apart.where("x.component != y.component and (y.component = y.main or x.set_key < y.set_key)")
-    apart = apart.where(_may_link("x", "y", percent)).select(F.col("x.set_key").alias("a"), F.col("y.set_key").alias("b")).distinct()
-    more = blocks.stored(_verified(apart, sets, percent), "links")
-    if not more.isEmpty():
-        parts = components(links.union(more)).withColumnRenamed("node", "set_key")
+    parts = components(links).toDF("set_key", "component")
+    for turn in itertools.count():
+        apart = _open_places(places, parts)
+        heads = apart.where("component = main").groupBy("shingle").agg(F.min(F.struct(F.xxhash64("set_key", F.lit(turn)), "set_key", "size", "place")).alias("h"))
+        near = apart.where("component != main").alias("x").join(heads.select("shingle", "h.*").alias("y"), "shingle")
+        near = _some_partners(near.where(_may_link("x", "y", percent)).select("x.set_key", F.col("y.set_key").alias("a")), "set_key")
+        links = blocks.stored(_verified(near.withColumnRenamed("set_key", "b"), sets, percent), "links")
+        if 100 * links.count() <= n_sets:
+            break
+        parts = components(links.union(parts)).toDF("set_key", "component")
+
+    parts = components(links.union(parts)).toDF("set_key", "component")
+    apart = _open_places(places, parts)
+    pairs = apart.where("component != main").alias("x").join(apart.alias("y"), "shingle")
+    pairs = pairs.where("x.component != y.component and (y.component = y.main or x.set_key < y.set_key)").where(_may_link("x", "y", percent))
+    pairs = pairs.select(F.col("x.set_key").alias("a"), F.col("y.set_key").alias("b")).distinct()
+    links = blocks.stored(_verified(pairs, sets, percent), "links")
+    if not links.isEmpty():
+        parts = components(links.union(parts)).toDF("set_key", "component")
 
     rows = signed.select("id", "n_shingles", "set_key").join(parts, "set_key", "left")
     rows = rows.withColumn("component", F.coalesce("component", "set_key"))

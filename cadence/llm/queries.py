@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cadence.llm import katz
 from cadence.llm.cotraining import score_quality
 from cadence.llm.decontaminate import find_benchmark_passages
 from cadence.llm.jaccard_join import link_near_copies
@@ -76,3 +77,13 @@ def document_shards(spark: SparkSession, root: str) -> DataFrame:
     placed = kd_shards(_table(spark, root, "documents"), F.octet_length(text) + 8, axes, SHARDS, *keep)
     law, grown = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
     return placed.select("doc_id", F.col("weight").alias("size"), "text_crc32", law, "shard", "slot", grown)
+
+
+def text_probability(spark: SparkSession, root: str) -> DataFrame:
+    """The probability of every document under a model of four fifths of them; the rest is held out."""
+    docs = _table(spark, root, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
+    model = katz.train(docs.where(F.coalesce(~held_out, F.lit(True))))
+    found = katz.score(docs, model).select("document.doc_id", "n_tokens", "n_known", "base_score", "score")
+    train_tokens = F.lit(model.n_tokens).cast("long").alias("train_tokens")
+    return found.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score")
