@@ -46,7 +46,8 @@ def pieces(run: tokens.Run, length: int) -> tuple[np.ndarray, np.ndarray, np.nda
     cuts = np.append(np.flatnonzero(new | crosses), n)
     starts = cuts[:-1]
     whole = ~crosses[starts]
-    return starts[whole], cuts[1:][whole] + length - 1, least[starts[whole]]
+    # The least of many hashes is small, so it is mixed again to spread over all buckets.
+    return starts[whole], cuts[1:][whole] + length - 1, tokens.mixed(least[starts[whole]])
 
 
 def _smallest_owners(bucket: pa.Table, length: int) -> pa.Table:
