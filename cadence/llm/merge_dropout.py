@@ -7,14 +7,13 @@ gives the same pieces on any machine, other seeds give others, and every
 segmentation decodes to the exact text.
 """
 
-from __future__ import annotations
-
 import os
 import zlib
 from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import regex
 import sentencepiece
@@ -152,7 +151,7 @@ def decode_ids(encoded: DataFrame, ids_column: str = "token_ids", text_column: s
         model = file.read()
 
     @F.pandas_udf("string")
-    def decode(ids: Iterator["pd.Series"]) -> Iterator["pd.Series"]:
+    def decode(ids: Iterator[pd.Series]) -> Iterator[pd.Series]:
         codec = Codec(model)
         for part in ids:
             yield part.map(lambda x: None if x is None else codec.decode(x))
