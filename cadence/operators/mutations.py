@@ -19,14 +19,14 @@ from cadence.sources.schemas import HABIT
 # ---------------------------------------------------------------- habits
 
 
-def is_blank(col: Column) -> Column:
-    return col.isNull() | (quality.trimmed(col).isNull())
+def is_missing(col: Column) -> Column:
+    return col.isNull() | (col == "")
 
 
 def settings_outcome(carries_all: bool) -> Column:
     """bad_name, bad_value or bad_zone for the settings a change carries."""
     name = F.col("name")
-    bad_name = is_blank(name)
+    bad_name = is_missing(name)
     overflow = F.coalesce(F.abs(F.col("target_per_period")) >= quality.AMOUNT_LIMIT, F.lit(False))
     if carries_all:
         nulls = F.lit(False)

@@ -68,7 +68,9 @@ def scan_bounds(spine_df: DataFrame) -> tuple[dt.datetime, dt.datetime] | None:
     logs of all buckets.  One small aggregate, returned to the driver as two
     scalars.
     """
-    row = spine_df.agg(F.min("bucket_start").alias("lo"), F.max("bucket_end").alias("hi")).first()
+    # Buckets may be millions of days long; dates are kept within Python's range.
+    lo, hi = F.greatest(F.min("bucket_start"), F.lit(dt.date(1000, 1, 1))), F.least(F.max("bucket_end"), F.lit(dt.date(9999, 1, 1)))
+    row = spine_df.agg(lo.alias("lo"), hi.alias("hi")).first()
     if row is None or row["lo"] is None:
         return None
     lo = dt.datetime.combine(row["lo"] - dt.timedelta(days=1), dt.time(), tzinfo=dt.timezone.utc)
@@ -114,7 +116,7 @@ def value_by_agg(agg: Column, qty_sum: Column, log_count: Column) -> Column:
         .when(agg == "count", n)
         .when(agg == "boolean", F.when(n > 0, F.lit(1)).otherwise(F.lit(0)))
     )
-    return value.cast("decimal(12,2)")
+    return value.try_cast("decimal(12,2)")
 
 
 def progress_ratio(value: Column, target: Column) -> Column:

@@ -154,3 +154,19 @@ def append_logs(spark: SparkSession, root: str, output: str | None = None) -> Da
         F.lit(None).cast("string").alias("note"),
         F.col("received_at").alias("created_at"),
     )
+
+
+def remove_double_entries(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Logs that repeat another one's habit, time, quantity and note, with the id of the one that stays.
+
+    The cleaned log table and the removed logs are written.
+    """
+    t = _tables(spark, root)
+    entry = ["habit_id", "occurred_at", "quantity", "note"]
+    doubled = t.habit_log.groupBy(*entry).agg(F.min("id").alias("kept_id"), F.count("*").alias("n")).where("n > 1").alias("d")
+    same = [F.col(f"l.{c}").eqNullSafe(F.col(f"d.{c}")) for c in entry]
+    snapshot = Snapshot(spark, "remove_double_entries", output)
+    repeats = t.habit_log.alias("l").join(doubled, same).where("l.id != d.kept_id").select("l.*", "d.kept_id")
+    removed = snapshot.write("removed", repeats)
+    snapshot.write("habit_log", t.habit_log.join(removed.select("id"), "id", "left_anti"))
+    return removed.select("id", "kept_id")

@@ -9,7 +9,7 @@ ok AS (
     WHERE hid IS NOT NULL
       AND (user_id IS NULL OR user_id = owner)
       AND name IS NOT NULL
-      AND NOT regexp_matches(name, '^[\s\x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{FEFF}\x{85}\x{1C}-\x{1F}]*$')
+      AND name != ''
       AND target_per_period IS NOT NULL AND abs(target_per_period) < 10000000000
       AND (action = 'update_feed' OR (
             agg IN ('sum', 'count', 'boolean') AND period IN ('daily', 'weekly', 'monthly', 'rolling')

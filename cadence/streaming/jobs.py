@@ -14,7 +14,6 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -107,19 +106,21 @@ def stream_access_log(
     out = output or new_output_dir(spark, "stream_access_log")
     sink = BatchSink(spark, out)
     sessions, users = tables.user_sessions, tables.app_user
+    schema = access_log.report(tables.request_record.limit(0), sessions, users).schema
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         key = str(batch_id)
-        if sink.is_committed(key):
-            return
-        attempt = sink.attempt(key)
-        rows = attempt.write("report", access_log.report(batch, sessions, users))
-        attempt.write_text("lines", access_log.log_lines(rows, min_level).select("line"))
-        attempt.commit()
+        if not sink.is_committed(key):
+            attempt = sink.attempt(key)
+            attempt.write("report", access_log.report(batch, sessions, users))
+            attempt.commit()
+        # Lines follow the commit, so a batch that is run again has the same rows and writes them once.
+        if not sink.has_text("lines", key):
+            rows = sink.read("report", schema, keep_batch=True).where(F.col("batch") == key)
+            sink.write_text("lines", key, access_log.log_lines(rows, min_level).select("line"))
 
     stream = _source(spark, _input_path(root, "request_record", source), schemas.REQUEST_RECORD, files_per_trigger)
     _run(stream, handle, os.path.join(out, "_checkpoint"), "access_log")
-    schema = access_log.report(tables.request_record.limit(0), sessions, users).schema
     written = sink.read("report", schema)
     return written.dropDuplicates(["record_id"]).select(*REPORT_SCHEMA_COLUMNS)
 
@@ -280,17 +281,16 @@ class MaintainedRollup:
         self.config = config
         self.start_day = start_day
         self.end_day = end_day
-        self.base_path = os.path.join(root, "rollup_base")
 
     def initialise(self, habit_log: DataFrame) -> None:
         """Write the rollup over the stored logs, unless a previous run did."""
-        try:
-            self.spark.read.parquet(self.base_path).schema
-        except AnalysisException:
-            rollup.rollup(self.config, habit_log, self.start_day, self.end_day).write.parquet(self.base_path)
+        if not self.sink.is_committed("base"):
+            attempt = self.sink.attempt("base")
+            attempt.write("rollup_base", rollup.rollup(self.config, habit_log, self.start_day, self.end_day))
+            attempt.commit()
 
     def base(self) -> DataFrame:
-        return self.spark.read.schema(ROLLUP_SCHEMA).parquet(self.base_path)
+        return self.sink.read("rollup_base", ROLLUP_SCHEMA)
 
     def current(self) -> DataFrame:
         rows = self.sink.read("buckets", ROLLUP_SCHEMA, keep_batch=True).withColumn("_v", F.col("batch").cast("bigint"))

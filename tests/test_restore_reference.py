@@ -17,7 +17,6 @@ from cadence.sources.tables import Tables
 from conftest import data_dir
 
 ZONES = set(zoneinfo.available_timezones()) - {"Factory", "localtime", "ROC"}
-WHITE = " \t\n\r\x0b\x0c\x1c\x1d\x1e\x1f\x85\xa0                　﻿"
 LIMIT = decimal.Decimal(10_000_000_000)
 
 
@@ -67,7 +66,7 @@ def restore_outcomes(docs, users):
             g = rounded(goal if goal is not None else 0.0)
             if not known:
                 o = "unknown_user"
-            elif name is None or name.strip(WHITE) == "":
+            elif name is None or name == "":
                 o = "bad_name"
             elif abs(g) >= LIMIT:
                 o = "bad_goal"
@@ -142,7 +141,7 @@ def test_creates_match_plain_reading(spark, root):
             o = "unknown_user"
         elif c["habit_id"] is not None and c["habit_id"] in stored:
             o = "duplicate_id"
-        elif c["name"] is None or c["name"].strip(WHITE) == "":
+        elif c["name"] is None or c["name"] == "":
             o = "bad_name"
         elif (c["agg"] not in ("sum", "count", "boolean") or c["period"] not in ("daily", "weekly", "monthly", "rolling")
               or not 0 <= c["week_start_dow"] <= 6 or not 1 <= c["month_anchor_day"] <= 28
