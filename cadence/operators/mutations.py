@@ -62,7 +62,7 @@ def stored_habit_keys(habit: DataFrame) -> DataFrame:
 
 
 def create_habits(changes: DataFrame, habit: DataFrame, app_user: DataFrame) -> DataFrame:
-    """Outcome and id of each create, checked alone against the stored tables.
+    """Outcome and id of each create, checked against the stored tables; no id is given twice.
 
     Returns the change rows with ``outcome`` and ``new_habit_id`` plus the
     filled settings; created rows are those with outcome ``created``.
@@ -81,6 +81,10 @@ def create_habits(changes: DataFrame, habit: DataFrame, app_user: DataFrame) ->
         .otherwise(settings_outcome(carries_all=True))
     )
     checked = checked.withColumn("outcome", F.coalesce(outcome, F.lit("created")))
+    # An id that several creates supply goes to the first of them that is created.
+    taken = checked.where("outcome = 'created' and habit_id is not null").groupBy("habit_id").agg(F.min("change_id").alias("_taken_by"))
+    repeats = (F.col("_taken_by") < F.col("change_id")) & (F.col("outcome") != "unknown_user")
+    checked = checked.join(taken, "habit_id", "left").withColumn("outcome", F.when(repeats, "duplicate_id").otherwise(F.col("outcome"))).drop("_taken_by")
     base = max(ids.scalar_max(habit, "id"), ids.scalar_max(creates, "habit_id"))
     min_change = ids.scalar_min(creates, "change_id")
     new_id = F.coalesce(F.col("habit_id"), ids.keyed_ids(F.col("change_id"), base, min_change))
