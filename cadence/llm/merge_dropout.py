@@ -10,7 +10,9 @@ segmentation decodes to the exact text.
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 from heapq import heapify, heappop, heappush
+from operator import add
 
 import numpy as np
 import pandas as pd
@@ -22,8 +24,10 @@ from pyspark.sql import functions as F
 
 SPACE = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
-# Words keep their pieces between texts; the store is emptied when it holds this many.
-KNOWN_WORDS = 400_000
+# Words keep their pieces between texts; each variant's store is emptied when it holds this many.
+KNOWN_WORDS = 100_000
+# Places within a word take the low bits of an agenda entry.
+LAST_PLACE = (1 << 40) - 1
 # No piece goes on past a word's end, so words are merged one by one.
 _WORDS = regex.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
@@ -37,42 +41,55 @@ class Codec:
         self.skipped, self.seed = int(dropout * 2**32), seed
         plain = [i for i in ids if not (vocabulary.is_byte(i) or vocabulary.is_control(i) or vocabulary.is_unknown(i))]
         self.ids = {vocabulary.id_to_piece(i): i for i in plain}
-        self.ranks = {piece: -vocabulary.get_score(i) for piece, i in self.ids.items()}
+        order = {score: k for k, score in enumerate(sorted({vocabulary.get_score(i) for i in plain}, reverse=True))}
+        self.ranks = {piece: order[vocabulary.get_score(i)] * (LAST_PLACE + 1) for piece, i in self.ids.items()}
         self.bytes = [vocabulary.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         self.strings = [b""] * len(ids)
         for piece, i in self.ids.items():
             self.strings[i] = piece.replace(SPACE, " ").encode()
         for b, i in enumerate(self.bytes):
             self.strings[i] = bytes([b])
-        self._known: dict[tuple[str, int], list[int]] = {}
+        self._known: dict[int, dict[str, list[int]]] = {}
 
-    def _merged(self, word: str, variant: int) -> list[int]:
-        """The ids of one word's pieces."""
-        ranks, pieces, n = self.ranks, list(word), len(word)
+    def _merged(self, word: str, key: int) -> list[int]:
+        """The ids of one word's pieces.
+
+        The agenda holds ranks and places as single numbers.  An entry is out of
+        date when the pair at its place has another rank by now.
+        """
+        find, skipped, pieces, n = self.ranks.get, self.skipped, list(word), len(word)
         left, right = list(range(-1, n - 1)), list(range(1, n + 1))
-        agenda = [(r, i, a + b) for i, (a, b) in enumerate(zip(word, word[1:])) if (r := ranks.get(a + b)) is not None]
+        agenda = [r + i for i, pair in enumerate(map(add, word, word[1:])) if (r := find(pair)) is not None]
         heapify(agenda)
-        key = zlib.crc32(f"{self.seed} {variant} {word}".encode()) if self.skipped else 0
+        if skipped:
+            key = zlib.crc32(word.encode(), key) << 32
         while agenda:
-            rank, i, piece = heappop(agenda)
+            entry = heappop(agenda)
+            i = entry & LAST_PLACE
             j = right[i]
-            if not pieces[i] or j >= n or pieces[i] + pieces[j] != piece:
+            if j >= n or not pieces[i]:
                 continue
-            if self.skipped and zlib.crc32(b"%d %d" % (i, rank), key) * 0x9E3779B1 % 2**32 < self.skipped:
+            piece = pieces[i] + pieces[j]
+            rank = find(piece)
+            if rank is None or rank + i != entry:
                 continue
+            if skipped:
+                mixed = (entry ^ key) * 0x9E3779B97F4A7C15 & 0xFFFFFFFFFFFFFFFF
+                if (mixed ^ mixed >> 32) * 0xD6E8FEB86659FD93 >> 32 & 0xFFFFFFFF < skipped:
+                    continue
             pieces[i], pieces[j] = piece, ""
             j = right[i] = right[j]
             if j < n:
                 left[j] = i
-                if (r := ranks.get(piece + pieces[j])) is not None:
-                    heappush(agenda, (r, i, piece + pieces[j]))
-            if (h := left[i]) >= 0 and (r := ranks.get(pieces[h] + piece)) is not None:
-                heappush(agenda, (r, h, pieces[h] + piece))
+                if (r := find(piece + pieces[j])) is not None:
+                    heappush(agenda, r + i)
+            if (h := left[i]) >= 0 and (r := find(pieces[h] + piece)) is not None:
+                heappush(agenda, r + h)
         out: list[int] = []
-        for piece in pieces:
-            if piece in self.ids:
-                out.append(self.ids[piece])
-            elif piece:
+        for piece in filter(None, pieces):
+            if (k := self.ids.get(piece)) is not None:
+                out.append(k)
+            else:
                 out.extend(self.bytes[b] for b in piece.encode())
         return out
 
@@ -81,18 +98,18 @@ class Codec:
         if not text:
             return []
         out: list[int] = []
-        known = self._known
+        known, key = self._known.setdefault(variant, {}), zlib.crc32(b"%d %d" % (self.seed, variant))
         for k, part in enumerate(text.split(SPACE)):
             if k:  # the mark itself, when a text has it, is kept as bytes
                 out.extend(self.bytes[b] for b in SPACE.encode())
             for word in _WORDS.findall((SPACE if not k else "") + part.replace(" ", SPACE)):
-                ids = known.get((word, variant))
+                ids = known.get(word)
                 if ids is None:
                     if len(known) >= KNOWN_WORDS:
                         known.clear()
-                    ids = self._merged(word, variant)
+                    ids = self._merged(word, key)
                     if len(word) < 64:
-                        known[word, variant] = ids
+                        known[word] = ids
                 out += ids
         return out
 
@@ -101,6 +118,12 @@ class Codec:
         return b"".join([strings[i] for i in ids])[1:].decode()
 
 
+@lru_cache(maxsize=2)
+def _codec(model: bytes, dropout: float = 0.0, seed: int = 0) -> Codec:
+    """One codec for all tasks that a worker process runs."""
+    return Codec(model, dropout, seed)
+
+
 def encode_texts(
     docs: DataFrame,
     id_column: str = "doc_id",
@@ -121,7 +144,7 @@ def encode_texts(
         model = file.read()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = Codec(model, dropout, seed)
+        codec = _codec(model, dropout, seed)
         for batch in batches:
             for start in range(0, len(batch), 256):
                 part = batch.slice(start, 256)
@@ -152,7 +175,7 @@ def decode_ids(encoded: DataFrame, ids_column: str = "token_ids", text_column: s
 
     @F.pandas_udf("string")
     def decode(ids: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        codec = Codec(model)
+        codec = _codec(model)
         for part in ids:
             yield part.map(lambda x: None if x is None else codec.decode(x))
 
