@@ -17,7 +17,7 @@ def components(links: DataFrame) -> DataFrame:
     number of rounds grows with the logarithm of the number of nodes.
     """
     edges = links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("other")).where("node != other").distinct()
-    edges, before = stored(edges, "links"), None
+    before = None
     while True:
         both = edges.union(edges.select("other", "node"))
         least = both.groupBy("node").agg(F.least(F.min("other"), F.col("node")).alias("least"))

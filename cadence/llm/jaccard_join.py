@@ -8,8 +8,8 @@ are expanded to members and verified on whole sets.
 
 Links are wanted for their components, so large groups of copies need no pair
 for each two members.  Every set is first verified against a few others that share
-a prefix shingle, in rounds, as long as that links many.  Then all pairs of sets
-that still lie in different components are verified.
+a prefix shingle, in rounds with ever more of them, as long as that links many.
+Then all pairs of sets that still lie in different components are verified.
 """
 
 from __future__ import annotations
@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 from cadence.llm import blocks, tokens
 from cadence.llm.components import components
 
-# Each set is verified against this many others per round, before all pairs that are left.
-PARTNERS = 8
+# Each set is verified against this many others in the first round, and against WIDER times as many in each further one.
+PARTNERS, WIDER = 8, 16
 SIGNED = """id long, n_shingles long, set_key long, group_key long, n_single long,
 prefix array<long>, shingles array<long>"""
 
@@ -110,9 +110,9 @@ def _may_link(a: str, b: str, percent: int) -> F.Column:
     )
 
 
-def _some_partners(near: DataFrame, key: str) -> DataFrame:
-    """Up to ``PARTNERS`` of the sets ``a`` near each key."""
-    return near.groupBy(key, F.pmod(F.xxhash64("a"), F.lit(PARTNERS))).agg(F.min("a").alias("a")).select(key, "a")
+def _some_partners(near: DataFrame, key: str, count: int = PARTNERS) -> DataFrame:
+    """Up to ``count`` of the sets ``a`` near each key."""
+    return near.groupBy(key, F.pmod(F.xxhash64("a"), F.lit(count))).agg(F.min("a").alias("a")).select(key, "a")
 
 
 def _open_places(places: DataFrame, parts: DataFrame) -> DataFrame:
@@ -163,9 +163,11 @@ def link_near_copies(
     parts = components(links).toDF("set_key", "component")
     for turn in itertools.count():
         apart = _open_places(places, parts)
-        heads = apart.where("component = main").groupBy("shingle").agg(F.min(F.struct(F.xxhash64("set_key", F.lit(turn)), "set_key", "size", "place")).alias("h"))
+        wider = WIDER**turn
+        part = F.pmod(F.xxhash64(F.lit(turn), "set_key"), F.lit(wider))
+        heads = apart.where("component = main").groupBy("shingle", part).agg(F.min(F.struct(F.xxhash64("set_key", "shingle", F.lit(turn)), "set_key", "size", "place")).alias("h"))
         near = apart.where("component != main").alias("x").join(heads.select("shingle", "h.*").alias("y"), "shingle")
-        near = _some_partners(near.where(_may_link("x", "y", percent)).select("x.set_key", F.col("y.set_key").alias("a")), "set_key")
+        near = _some_partners(near.where(_may_link("x", "y", percent)).select("x.set_key", F.col("y.set_key").alias("a")), "set_key", PARTNERS * wider)
         links = blocks.stored(_verified(near.withColumnRenamed("set_key", "b"), sets, percent), "links")
         if 100 * links.count() <= n_sets:
             break
