@@ -1,11 +1,11 @@
 """Finds passages of a benchmark in documents, also edited ones.
 
-Rare n-grams of each item serve as seeds: of every few neighbouring n-grams, the
-one that the fewest documents have.  Where a document has a seed, the passage
-around it is aligned with the item by the Smith-Waterman method, word by word.
+All n-grams of each item serve as seeds, as an edit can break any of them.
+Where a document has a seed, the passage around it is aligned with the item by
+the Smith-Waterman method, word by word.
 
 The benchmark is read in blocks of bounded size; each block is compared with
-all documents in two scans, one to count n-grams and one to align.
+all documents in one scan.
 """
 
 from __future__ import annotations
@@ -22,8 +22,6 @@ from cadence.llm import tokens
 from cadence.llm.blocks import joined
 
 SEED_WORDS = 3
-# One seed is taken from every run of this many n-grams.
-SEED_RUN = 4
 BLOCK_BYTES = 4 << 20
 MATCH, MISMATCH, GAP = 1.0, -0.5, -0.5
 FOUND = "id long, row long, item_id long, score double, first_word long, last_word long"
@@ -64,38 +62,14 @@ def _grams(words: np.ndarray) -> np.ndarray:
     return tokens.word_grams(words, SEED_WORDS)
 
 
-def _count(docs: DataFrame, known: np.ndarray) -> np.ndarray:
-    """In how many documents each of the sorted hashes ``known`` occurs."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(len(known), np.int64)
-        for batch in batches:
-            for run in tokens.runs(batch.column("text")):
-                starts, ends, before = run.words()
-                grams = tokens.word_grams(run.hashes(starts, ends), SEED_WORDS)
-                slot = np.minimum(np.searchsorted(known, grams), len(known) - 1)
-                hit = np.flatnonzero(known[slot] == grams)
-                text = np.searchsorted(before, hit, "right") - 1
-                totals += np.bincount(np.unique(text * len(known) + slot[hit]) % len(known), minlength=len(known))
-        full = np.flatnonzero(totals)
-        yield pa.RecordBatch.from_pydict({"gram": pa.array(full, pa.int64()), "n": pa.array(totals[full], pa.int64())})
-
-    rows = docs.select("text").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(len(known), np.int64)
-    counts[rows["gram"].to_numpy()] = rows["n"].to_numpy()
-    return counts
-
-
-def _seeds(items: list[np.ndarray], counts: dict[int, int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of all seeds, sorted, with their item and place."""
-    found = []
-    for k, words in enumerate(items):
-        grams = _grams(words).tolist()
-        ranks = [(counts.get(g, 0), g, i) for i, g in enumerate(grams)]
-        chosen = {min(ranks[i : i + SEED_RUN])[2] for i in range(max(1, len(grams) - SEED_RUN + 1))} if grams else set()
-        found.extend((grams[i], k, i) for i in chosen)
-    found.sort()
-    return tuple(np.array([f[k] for f in found], t) for k, t in enumerate((np.uint64, np.int64, np.int64)))
+def _seeds(items: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of all n-grams of the items, sorted, with their item and place."""
+    grams = [_grams(words) for words in items]
+    hashes = joined(grams, np.uint64)
+    order = np.argsort(hashes, kind="stable")
+    item = np.repeat(np.arange(len(items)), [len(g) for g in grams])
+    place = joined([np.arange(len(g)) for g in grams], np.int64)
+    return hashes[order], item[order], place[order]
 
 
 def find_benchmark_passages(
@@ -113,7 +87,8 @@ def find_benchmark_passages(
     words: 1 for a literal copy, ignoring the case of A-Z.  Rows under
     ``least_score`` are left out.  ``row`` is a hash of id and text, which tells
     apart documents with equal ids; repeated documents give repeated rows.
-    Null and empty texts match nothing, nor do items of fewer than ``SEED_WORDS`` words.
+    Null and empty texts match nothing, nor do items of fewer than ``SEED_WORDS``
+    words, or copies that keep no ``SEED_WORDS`` words in a row.
     """
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
     items = benchmark.select(F.col(item_column).cast("long").alias("item_id"), F.coalesce(F.col(item_text_column), F.lit("")).alias("text"))
@@ -123,10 +98,9 @@ def find_benchmark_passages(
     for k in range(n_blocks):
         block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == k).toArrow()
         words = list(_word_lists(block["text"]))
-        known = np.unique(joined([_grams(w) for w in words], np.uint64))
-        if len(known):
-            counts = dict(zip(known.tolist(), _count(texts, known).tolist()))
-            found.append(_aligned(texts, block["item_id"].to_pylist(), words, _seeds(words, counts), least_score))
+        seeds = _seeds(words)
+        if len(seeds[0]):
+            found.append(_aligned(texts, block["item_id"].to_pylist(), words, seeds, least_score))
     rows = functools.reduce(DataFrame.union, found) if found else docs.sparkSession.createDataFrame([], FOUND)
     return rows.withColumnRenamed("id", id_column)
 
@@ -143,18 +117,19 @@ def _aligned(
         seed = np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum())
         for k in np.unique(seed_item[seed]).tolist():
             item, mine = items[k], seed_item[seed] == k
-            slack = len(item) // 4 + 2
+            # So many words can be put into a copy before its score is too low.
+            slack = int((1 - least_score) * len(item) / -GAP) + 1
             begins = np.unique(np.repeat(hits, n)[mine] - seed_place[seed[mine]])
-            best, until = (0.0, 0, 0), -1
-            for begin in begins.tolist():
-                if begin + len(item) <= until:
-                    continue
-                first = max(0, begin - slack)
-                until = begin + len(item) + 2 * slack
-                passage = words[first:until]
+            # Passages that overlap are aligned as one.
+            cuts = np.flatnonzero(np.diff(begins) > len(item) + 2 * slack) + 1
+            best = (0.0, 0, 0)
+            for near in np.split(begins, cuts):
+                first = max(0, int(near[0]) - slack)
+                passage = words[first : int(near[-1]) + len(item) + slack]
                 if np.isin(item, passage).sum() >= least_score * len(item):
                     score, a, b = align(item, passage)
-                    best = max(best, (score, first + a, first + b))
+                    if score > best[0]:
+                        best = (score, first + a, first + b)
             if best[0] >= least_score * len(item):
                 yield k, best[0] / len(item), best[1], best[2]
 

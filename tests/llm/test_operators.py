@@ -197,6 +197,19 @@ def test_edited_passages_are_found(spark):
     assert find_benchmark_passages(docs, items.limit(0)).isEmpty()
 
 
+@pytest.mark.parametrize("every", [4, 5, 6])
+def test_passages_with_regular_edits_are_found(spark, every):
+    """Passages made up for the test: every few words, one is changed, or one is put in."""
+    item = [f"term{i}" for i in range(30)]
+    changed = [f"other{i}" if i % every == every - 1 else w for i, w in enumerate(item)]
+    longer = [x for i, w in enumerate(item) for x in ([w, f"more{i}"] if i % every == every - 1 else [w])]
+    rows = [(1, " ".join(["x"] * 40 + changed)), (2, " ".join(longer + ["x"] * 40)), (3, " ".join(item))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    items = spark.createDataFrame([(10, " ".join(item))], "item_id long, text string")
+    got = {r["doc_id"]: r["score"] for r in find_benchmark_passages(docs, items).collect()}
+    assert got == {i: align(np.array(item), np.array(t.split()))[0] / 30 for i, t in rows}
+
+
 def test_alignment_matches_the_full_table():
     rng = np.random.default_rng(3)
     for _ in range(40):
