@@ -6,12 +6,17 @@ where the anchor changes, and pieces meet by anchor in a bucket that holds all
 strings equal to theirs.  Pieces whose anchor occurs once are not sent, and a
 block sends equal pieces once.  Each bucket searches its pieces for repeated
 strings (see ``suffixes``) and returns the least id that has each.
+
+An anchor in a line that many texts have, each with other text around it, would
+fill one bucket.  So the strings of anchors that occur more than ``HOT`` times
+are sent one by one, as 64-bit hashes, to buckets named by the hash.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
@@ -20,6 +25,9 @@ from cadence.llm import blocks, tokens
 from cadence.llm.suffixes import SEPARATOR, repeated
 
 ANCHOR_BYTES = 16
+# An anchor's pieces are kept together up to this count: under 1 MB for strings of 50 bytes.
+HOT = 1 << 13
+FILTER_BITS = 20
 # Stands for a missing id: after all others.
 NO_ID = np.iinfo(np.int64).max
 
@@ -95,23 +103,58 @@ def _smallest_owners(bucket: pa.Table, length: int) -> pa.Table:
     return pa.table({"block": bucket["block"], **{k: blocks.packed(v) for k, v in out.items()}})
 
 
+def _extremes(keys: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct keys, sorted, with the least ``low`` and the greatest ``high`` of each."""
+    if not len(keys):
+        return keys, low, high
+    order = np.argsort(keys)
+    keys = keys[order]
+    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+    return keys[first], np.minimum.reduceat(low[order], first), np.maximum.reduceat(high[order], first)
+
+
+def _smallest_string_owners(bucket: pa.Table) -> pa.Table:
+    """As ``_smallest_owners``, for strings sent one by one; each is a piece with one span."""
+    keys, low, high = (blocks.unpacked(bucket[k], t) for k, t in (("keys", np.uint64), ("low", np.int64), ("high", np.int64)))
+    known, owners, _ = _extremes(*(np.concatenate(x) for x in (keys, low, high)))
+    found = [owners[np.searchsorted(known, k)] for k in keys]
+    hits = [f < h for f, h in zip(found, high)]
+    ones = [np.ones(h.sum(), np.int32) for h in hits]
+    return pa.table(
+        {
+            "block": bucket["block"],
+            "keys": blocks.packed([k[h] for k, h in zip(keys, hits)]),
+            "n_spans": blocks.packed(ones),
+            "starts": blocks.packed([0 * x for x in ones]),
+            "ends": blocks.packed(ones),
+            "owners": blocks.packed([f[h] for f, h in zip(found, hits)]),
+        }
+    )
+
+
 def _ids(texts: pa.Table) -> np.ndarray:
     return texts["id"].fill_null(NO_ID).to_numpy()
 
 
-def remove_repeated_strings(
-    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", carry: tuple[str, ...] = ("doc_id",), length: int = 50
-) -> DataFrame:
-    """(document, n_bytes, n_removed, n_spans, kept) for each row of ``docs``.
+def _rows(block: int, full: np.ndarray, at: np.ndarray, pieces: list, keys: np.ndarray, low: np.ndarray, high: np.ndarray) -> pa.Table:
+    """What a block sends to the buckets ``full``; ``at`` tells where each bucket begins in the keys."""
+    return pa.table(
+        {
+            "bucket": pa.array(full, pa.int64()),
+            "block": pa.array(np.full(len(full), block), pa.int64()),
+            "pieces": pa.array(pieces, pa.binary()),
+            **{k: blocks.packed([x[at[b] : at[b + 1]] for b in full]) for k, x in (("keys", keys), ("low", low), ("high", high))},
+        }
+    )
 
-    Removes every byte of a text's UTF-8 that is covered by a string of
-    ``length`` bytes which also starts in a text with a smaller id; ``kept``
-    holds the rest, ``n_spans`` counts the maximal removed runs.  Matches never
-    cross texts, and are judged on the texts as given.  A null text is empty.
-    A missing id counts as larger than all others; rows with equal ids remove
-    nothing from each other.  The struct ``document`` has the columns ``carry``.
+
+def shared_pieces(dealt: DataFrame, bits: int, length: int, hot: int = HOT) -> DataFrame:
+    """Rows (bucket, block, pieces, keys, low, high) with the pieces of each block that others may have.
+
+    ``low`` and ``high`` are the least and greatest id with each piece.  Where
+    ``pieces`` is null, the keys are hashes of single strings, those of anchors
+    that occur more than ``hot`` times.
     """
-    dealt, bits = blocks.deal(docs, id_column, text_column, F.struct(*carry).alias("document"))
 
     def features(texts: pa.Table) -> np.ndarray:
         return blocks.joined([pieces(run, length)[2] for run in tokens.runs(texts["text"], fold_case=False)], np.uint64)
@@ -122,11 +165,17 @@ def remove_repeated_strings(
             starts, ends, anchors = pieces(run, length)
             found.append((run, starts, ends, anchors, ids[run.first + np.searchsorted(run.offsets, starts, "right") - 1]))
         anchors = blocks.joined([f[3] for f in found], np.uint64)
-        shared, at = blocks.rarity(anchors, counts, bits) > 0, 0
-        keys, owners, data = [], [], []
+        common, at = blocks.rarity(anchors, counts, bits), 0
+        often = common > 8 * np.log2(hot)
+        shared = (common > 0) & ~often
+        keys, owners, data, strings = [], [], [], []
         for run, starts, ends, own, who in found:
-            hit = shared[at : at + len(own)]
+            hit, split = shared[at : at + len(own)], often[at : at + len(own)]
             at += len(own)
+            n = (ends - starts)[split] - length + 1
+            begin = np.repeat(starts[split] - np.cumsum(n) + n, n) + np.arange(n.sum())
+            owner = np.repeat(who[split], n)
+            strings.append(_extremes(run.hashes(begin, begin + length), owner, owner))
             starts, ends = starts[hit], ends[hit]
             keys.append(run.hashes(starts, ends))
             owners.append(who[hit])
@@ -142,19 +191,50 @@ def remove_repeated_strings(
         at = blocks.limits(anchors, bits)
         full = np.flatnonzero(np.diff(at))
         end = bytes([SEPARATOR])
-        return pa.table(
-            {
-                "bucket": pa.array(full, pa.int64()),
-                "block": pa.array(np.full(len(full), texts["block"][0].as_py() if len(texts) else 0), pa.int64()),
-                "pieces": pa.array([end.join([data[k] for k in order[at[b] : at[b + 1]]]) + end for b in full], pa.binary()),
-                "keys": blocks.packed([keys[at[b] : at[b + 1]] for b in full]),
-                "low": blocks.packed([low[at[b] : at[b + 1]] for b in full]),
-                "high": blocks.packed([high[at[b] : at[b + 1]] for b in full]),
-            }
+        texts_of = [end.join([data[k] for k in order[at[b] : at[b + 1]]]) + end for b in full]
+        block = texts["block"][0].as_py() if len(texts) else 0
+        split = _extremes(*(blocks.joined([x[k] for x in strings], t) for k, t in enumerate((np.uint64, np.int64, np.int64))))
+        split_at = blocks.limits(split[0], bits)
+        split_full = np.flatnonzero(np.diff(split_at))
+        return pa.concat_tables(
+            [
+                _rows(block, full, at, texts_of, keys, low, high),
+                _rows(block, split_full, split_at, [None] * len(split_full), *split),
+            ]
         )
 
+    counts = blocks.frequencies(dealt, features, bits)
+    sent = dealt.groupBy("block").cogroup(counts.groupBy("block"))
+    return sent.applyInArrow(send, "bucket long, block long, pieces binary, keys binary, low binary, high binary")
+
+
+def remove_repeated_strings(
+    docs: DataFrame,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    carry: tuple[str, ...] = ("doc_id",),
+    length: int = 50,
+    hot: int = HOT,
+) -> DataFrame:
+    """(document, n_bytes, n_removed, n_spans, kept) for each row of ``docs``.
+
+    Removes every byte of a text's UTF-8 that is covered by a string of
+    ``length`` bytes which also starts in a text with a smaller id; ``kept``
+    holds the rest, ``n_spans`` counts the maximal removed runs.  Matches never
+    cross texts, and are judged on the texts as given.  A null text is empty.
+    A missing id counts as larger than all others; rows with equal ids remove
+    nothing from each other.  The struct ``document`` has the columns ``carry``.
+    ``hot`` doesn't change the result, only how the work is spread.
+    """
+    dealt, bits = blocks.deal(docs, id_column, text_column, F.struct(*carry).alias("document"))
+
     def search(bucket: pa.Table) -> pa.Table:
-        return _smallest_owners(bucket, length)
+        single, out = pc.is_null(bucket["pieces"]), []
+        if len(whole := bucket.filter(pc.invert(single))):
+            out.append(_smallest_owners(whole, length).append_column("single", pa.array([False] * len(whole))))
+        if len(split := bucket.filter(single)):
+            out.append(_smallest_string_owners(split).append_column("single", pa.array([True] * len(split))))
+        return pa.concat_tables(out)
 
     def apply(texts: pa.Table, found: pa.Table) -> pa.Table:
         kinds = {"keys": np.uint64, "n_spans": np.int32, "starts": np.int32, "ends": np.int32, "owners": np.int64}
@@ -162,10 +242,19 @@ def remove_repeated_strings(
         first_span = np.cumsum(n_spans) - n_spans
         order = np.argsort(keys)
         keys, n_spans, first_span = keys[order], n_spans[order], first_span[order]
+        # Tells most strings that are not among the single ones without a search.
+        single, low_bits = np.zeros(1 << FILTER_BITS, bool), np.uint64((1 << FILTER_BITS) - 1)
+        single[blocks.joined(blocks.unpacked(found.filter(found["single"])["keys"], np.uint64), np.uint64) & low_bits] = True
+        any_single = single.any()
         ids, removed, spans, kept = _ids(texts), [], [], []
         for run in tokens.runs(texts["text"], fold_case=False):
             starts, ends, _ = pieces(run, length)
             own = run.hashes(starts, ends)
+            if any_single:
+                strings = run.rolling(length)
+                at = np.flatnonzero(single[strings & low_bits])
+                at = at[at + length <= run.offsets[np.searchsorted(run.offsets, at, "right")]]
+                starts, own = np.append(starts, at), np.append(own, strings[at])
             slot = np.minimum(np.searchsorted(keys, own), max(0, len(keys) - 1))
             hit = keys[slot] == own if len(keys) else np.zeros(len(own), bool)
             starts, slot = starts[hit], slot[hit]
@@ -196,11 +285,8 @@ def remove_repeated_strings(
             }
         )
 
-    counts = blocks.frequencies(dealt, features, bits)
-    sent = dealt.groupBy("block").cogroup(counts.groupBy("block"))
-    sent = sent.applyInArrow(send, "bucket long, block long, pieces binary, keys binary, low binary, high binary")
-    found = sent.groupBy("bucket").applyInArrow(
-        search, "block long, keys binary, n_spans binary, starts binary, ends binary, owners binary"
+    found = shared_pieces(dealt, bits, length, hot).groupBy("bucket").applyInArrow(
+        search, "block long, keys binary, n_spans binary, starts binary, ends binary, owners binary, single boolean"
     )
     rows = dealt.groupBy("block").cogroup(found.groupBy("block"))
     kinds = [("n_bytes", LongType()), ("n_removed", LongType()), ("n_spans", LongType()), ("kept", BinaryType())]

@@ -12,14 +12,14 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from cadence.llm import chat_format, katz
+from cadence.llm import blocks, chat_format, katz
 from cadence.llm.cotraining import score_quality
 from cadence.llm.decontaminate import align, find_benchmark_passages
 from cadence.llm.jaccard_join import link_near_copies
 from cadence.llm.kd_shards import kd_shards
 from cadence.llm.merge_dropout import MODEL_FILE, Codec, decode_ids, encode_texts
 from cadence.llm.repetition import repetition_rules
-from cadence.llm.suffix_dedup import remove_repeated_strings
+from cadence.llm.suffix_dedup import HOT, remove_repeated_strings, shared_pieces
 from cadence.llm.suffixes import repeated
 from cadence.llm.url_filter import judge_urls
 
@@ -66,7 +66,8 @@ def test_near_copies_match_all_pairs(docs, texts):
     assert [r[2] for r in got if r[0] is None] == [None]
 
 
-def test_repeated_strings_match_a_scan(docs, texts):
+@pytest.mark.parametrize("hot", [1, 2, HOT])
+def test_repeated_strings_match_a_scan(docs, texts, hot):
     first, want = {}, {}
     for d, text in enumerate(texts):
         data = (text or "").encode()
@@ -75,11 +76,21 @@ def test_repeated_strings_match_a_scan(docs, texts):
             if first.setdefault(data[i : i + 50], d) < d:
                 gone[i : i + 50] = b"\x01" * 50
         want[d] = (len(data), sum(gone), len(re.findall(b"\x01+", gone)), bytes(c for c, g in zip(data, gone) if not g))
-    got = remove_repeated_strings(docs).select("document.doc_id", "n_bytes", "n_removed", "n_spans", "kept").collect()
+    got = remove_repeated_strings(docs, hot=hot).select("document.doc_id", "n_bytes", "n_removed", "n_spans", "kept").collect()
     assert len(got) == len(texts) + 2
     assert {r[0]: (*r[1:4], bytes(r[4])) for r in got if r[0] is not None} == want
 
 
+def test_a_line_of_all_texts_is_spread_over_buckets(spark):
+    """Texts made up for the test: one short line in all of them, with other text around it."""
+    around = F.sha2(F.col("id").cast("string"), 256)
+    docs = spark.range(20_000).select(F.col("id").alias("doc_id"), F.concat(around, F.lit(" all rights reserved by us "), around).alias("text"))
+    dealt, bits = blocks.deal(docs, "doc_id", "text")
+    size = sum(F.coalesce(F.octet_length(c), F.lit(0)) for c in ("pieces", "keys", "low", "high"))
+    sizes = [r["size"] for r in shared_pieces(dealt, bits, 50).groupBy("bucket").agg(F.sum(size).alias("size")).collect()]
+    assert len(sizes) == 1 << bits and max(sizes) < 2 * sum(sizes) / len(sizes)
+
+
 def test_repeated_finds_every_place():
     text = np.frombuffer(b"abcabcab\xffbcabc\xffaaaa\xff", np.uint8)
     at, first = repeated(text, 3)
