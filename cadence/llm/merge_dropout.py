@@ -1,17 +1,22 @@
 """SentencePiece encoding with seeded merge-dropout, and decoding.
 
 Byte-pair merges of a SentencePiece model are applied from an agenda, the best
-first.  With dropout, a candidate merge taken from the agenda is skipped when a
-keyed hash of the seed, the word and the merge says so.  The same seed thus
-gives the same pieces on any machine, other seeds give others, and every
-segmentation decodes to the exact text.
+first.  With dropout, each candidate merge taken from the agenda may be skipped.
+Which ones are follows from the seed, the text's id and the word's place in the
+text, so every occurrence of a word is cut anew.  The same seed gives the same
+pieces on any machine, other seeds give others, and every segmentation decodes
+to the exact text.
+
+The pieces of a word depend only on which steps of its agenda are skipped, so
+they are kept by word and skipped steps.
 """
 
 import os
-import zlib
+from bisect import bisect_right
 from collections.abc import Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
+from itertools import repeat
 from operator import add
 
 import numpy as np
@@ -22,10 +27,15 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cadence.llm import tokens
+
 SPACE = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
-# Words keep their pieces between texts; each variant's store is emptied when it holds this many.
-KNOWN_WORDS = 100_000
+# Words keep their pieces between texts; a store is emptied when it holds this many.
+KNOWN_WORDS = 200_000
+# One random number tells which of so many steps is the next to skip, or that none is.
+DRAWN_STEPS = 64
+_ALL = (1 << 64) - 1
 # Places within a word take the low bits of an agenda entry.
 LAST_PLACE = (1 << 40) - 1
 # No piece goes on past a word's end, so words are merged one by one.
@@ -38,7 +48,12 @@ class Codec:
     def __init__(self, model: bytes, dropout: float = 0.0, seed: int = 0):
         vocabulary = sentencepiece.SentencePieceProcessor(model_proto=model)
         ids = range(vocabulary.vocab_size())
-        self.skipped, self.seed = int(dropout * 2**32), seed
+        self.seed = seed
+        # The chance that one of the first steps is skipped, for 1 to DRAWN_STEPS steps; none without dropout.
+        self.chances, kept = [], 1.0
+        for _ in range(DRAWN_STEPS if dropout else 0):
+            kept *= 1 - dropout
+            self.chances.append(1 - kept)
         plain = [i for i in ids if not (vocabulary.is_byte(i) or vocabulary.is_control(i) or vocabulary.is_unknown(i))]
         self.ids = {vocabulary.id_to_piece(i): i for i in plain}
         order = {score: k for k, score in enumerate(sorted({vocabulary.get_score(i) for i in plain}, reverse=True))}
@@ -49,20 +64,50 @@ class Codec:
             self.strings[i] = piece.replace(SPACE, " ").encode()
         for b, i in enumerate(self.bytes):
             self.strings[i] = bytes([b])
-        self._known: dict[int, dict[str, list[int]]] = {}
-
-    def _merged(self, word: str, key: int) -> list[int]:
-        """The ids of one word's pieces.
+        # For words, and for words with skipped steps: the number of steps, and the ids.
+        self._known: dict[str, tuple[int, list[int]]] = {}
+        self._partly: dict[tuple[str, tuple[int, ...]], tuple[int, list[int]]] = {}
+
+    def _skips(self, key: int) -> Iterator[int]:
+        """The steps to skip, in order, for a word with a random ``key``."""
+        step = 0
+        while True:
+            gap = bisect_right(self.chances, (key >> 11) / 2**53)
+            step += gap
+            if gap < DRAWN_STEPS:
+                yield step
+                step += 1
+            key = (key + 0x9E3779B97F4A7C15) * 0xD6E8FEB86659FD93 & _ALL
+            key ^= key >> 32
+
+    def _cut(self, word: str, key: int) -> tuple[int, list[int]]:
+        """The number of steps and the ids of one occurrence of a word."""
+        if self.chances:
+            skips, taken, found = self._skips(key), (), self._known.get(word)
+            while found is not None and (step := next(skips)) < found[0]:
+                taken += (step,)
+                found = self._partly.get((word, taken))
+            if found is not None:
+                return found
+        taken, *found = self._merged(word, self._skips(key) if self.chances else repeat(-1))
+        if len(word) < 64:
+            store, name = (self._partly, (word, taken)) if taken else (self._known, word)
+            if len(store) >= KNOWN_WORDS:
+                store.clear()
+            store[name] = tuple(found)
+        return tuple(found)
+
+    def _merged(self, word: str, skips: Iterator[int]) -> tuple[tuple[int, ...], int, list[int]]:
+        """The steps that were skipped, the number of all steps, and the ids of one word's pieces.
 
         The agenda holds ranks and places as single numbers.  An entry is out of
         date when the pair at its place has another rank by now.
         """
-        find, skipped, pieces, n = self.ranks.get, self.skipped, list(word), len(word)
+        find, pieces, n = self.ranks.get, list(word), len(word)
+        step, skip, taken = -1, next(skips), []
         left, right = list(range(-1, n - 1)), list(range(1, n + 1))
         agenda = [r + i for i, pair in enumerate(map(add, word, word[1:])) if (r := find(pair)) is not None]
         heapify(agenda)
-        if skipped:
-            key = zlib.crc32(word.encode(), key) << 32
         while agenda:
             entry = heappop(agenda)
             i = entry & LAST_PLACE
@@ -73,10 +118,11 @@ class Codec:
             rank = find(piece)
             if rank is None or rank + i != entry:
                 continue
-            if skipped:
-                mixed = (entry ^ key) * 0x9E3779B97F4A7C15 & 0xFFFFFFFFFFFFFFFF
-                if (mixed ^ mixed >> 32) * 0xD6E8FEB86659FD93 >> 32 & 0xFFFFFFFF < skipped:
-                    continue
+            step += 1
+            if step == skip:
+                taken.append(step)
+                skip = next(skips)
+                continue
             pieces[i], pieces[j] = piece, ""
             j = right[i] = right[j]
             if j < n:
@@ -91,26 +137,33 @@ class Codec:
                 out.append(k)
             else:
                 out.extend(self.bytes[b] for b in piece.encode())
-        return out
+        return tuple(taken), step + 1, out
 
-    def encode(self, text: str, variant: int = 0) -> list[int]:
-        """Ids of a text; texts of different ``variant`` are cut differently under dropout."""
+    def encode(self, text: str, text_id: int = 0) -> list[int]:
+        """Ids of a text; under dropout, equal texts with different ids are cut differently."""
         if not text:
             return []
+        parts = [_WORDS.findall((SPACE if not k else "") + part.replace(" ", SPACE)) for k, part in enumerate(text.split(SPACE))]
+        n = sum(map(len, parts))
+        if self.chances:
+            base = tokens.mixed(np.array([text_id & _ALL, self.seed & _ALL], np.uint64) + np.array([1, 2], np.uint64))
+            base = tokens.mixed(base[:1] * np.uint64(3) + base[1:])
+            keys = tokens.mixed(tokens.mixed(base + np.arange(1, n + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)))
+            first = np.searchsorted(self.chances, (keys >> np.uint64(11)) / 2**53, "right")
+            draws = zip(first.tolist(), keys.tolist())
+        else:
+            draws = repeat((len(text) + 1, 0))
         out: list[int] = []
-        known, key = self._known.setdefault(variant, {}), zlib.crc32(b"%d %d" % (self.seed, variant))
-        for k, part in enumerate(text.split(SPACE)):
+        known = self._known
+        for k, words in enumerate(parts):
             if k:  # the mark itself, when a text has it, is kept as bytes
                 out.extend(self.bytes[b] for b in SPACE.encode())
-            for word in _WORDS.findall((SPACE if not k else "") + part.replace(" ", SPACE)):
-                ids = known.get(word)
-                if ids is None:
-                    if len(known) >= KNOWN_WORDS:
-                        known.clear()
-                    ids = self._merged(word, key)
-                    if len(word) < 64:
-                        known[word] = ids
-                out += ids
+            # ``words`` comes first, so that its end takes no draw.
+            for word, (skip, key) in zip(words, draws):
+                found = known.get(word)
+                if found is None or found[0] > skip:
+                    found = self._cut(word, key)
+                out += found[1]
         return out
 
     def decode(self, ids: list[int]) -> str:
@@ -131,12 +184,11 @@ def encode_texts(
     model_file: str | None = None,
     dropout: float = 0.1,
     seed: int = 0,
-    variants: int = 4,
 ) -> DataFrame:
     """(id, n_tokens, token_ids, lossless) for each row of ``docs``.
 
-    ``lossless`` tells whether the ids decode to the text.  Texts fall into
-    ``variants`` classes by id, and a word is cut alike within a class.  A null
+    ``lossless`` tells whether the ids decode to the text.  Each occurrence of a
+    word has its own dropout, by the text's id and the word's place.  A null
     text has null ids, an empty one none.  The model defaults to
     ``MODEL_FILE`` in the folder that TOKENIZER_DIR names.
     """
@@ -149,7 +201,7 @@ def encode_texts(
             for start in range(0, len(batch), 256):
                 part = batch.slice(start, 256)
                 texts = part.column("text").to_pylist()
-                found = [None if t is None else codec.encode(t, v) for t, v in zip(texts, part.column("variant").to_pylist())]
+                found = [None if t is None else codec.encode(t, k) for t, k in zip(texts, part.column("key").to_pylist())]
                 offsets = np.cumsum([0] + [len(f or ()) for f in found]).astype(np.int32)
                 flat = np.fromiter((i for f in found if f for i in f), np.int32, offsets[-1])
                 missing = pa.array([f is None for f in found], pa.bool_())
@@ -162,8 +214,7 @@ def encode_texts(
                     }
                 )
 
-    variant = F.pmod(F.xxhash64(id_column), F.lit(variants)).alias("variant")
-    rows = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"), variant)
+    rows = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"), F.xxhash64(id_column).alias("key"))
     rows = rows.mapInArrow(encode, "id long, n_tokens long, token_ids array<int>, lossless boolean")
     return rows.withColumnRenamed("id", id_column)
 

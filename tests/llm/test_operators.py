@@ -160,6 +160,27 @@ def test_encoding_is_lossless_and_seeded(docs, texts):
     assert back == dict(enumerate(texts))
 
 
+def test_each_occurrence_of_a_word_has_its_own_dropout():
+    model = open(os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE), "rb").read()
+    text = " ".join(["information"] * 3000)
+    codec, plain = Codec(model, 0.1, 1), Codec(model)
+    ids, start, cuts = codec.encode(text, 7), 0, collections.Counter()
+    for k in range(1, len(ids) + 1):
+        if k == len(ids) or codec.strings[ids[k]].startswith(b" "):
+            cuts[tuple(ids[start:k])] += 1
+            start = k
+    assert cuts.total() == 3000 and len(cuts) > 4
+    # As often whole as with independent random skips.
+    rng, whole = np.random.default_rng(4), tuple(plain.encode("information"))
+    random = [tuple(plain._merged("▁information", iter([*np.flatnonzero(rng.random(99) < 0.1).tolist(), -1]))[2]) for _ in range(3000)]
+    assert abs(cuts[whole] - random.count(whole)) < 200
+    assert codec.encode(text, 7) == ids == Codec(model, 0.1, 1).encode(text, 7) != codec.encode(text, 8)
+    # What is kept between texts doesn't change the pieces.
+    assert codec.encode(text[:600], 7) == Codec(model, 0.1, 1).encode(text[:600], 7)
+    # With all merges skipped, single characters are left.
+    assert Codec(model, 1.0).encode("a new word") == [plain.ids[c] for c in "▁a▁new▁word"]
+
+
 def test_chats_of_all_layouts_read_back(spark):
     """Chat records made up for the test; some quote control strings."""
     records = [
