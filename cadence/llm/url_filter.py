@@ -73,12 +73,20 @@ def _first_rule(urls: DataFrame, rules: DataFrame) -> DataFrame:
     return urls.join(best.select("url", "best.rule", F.col("best.verdict").alias("ruled")), "url", "left")
 
 
-def judge_urls(pages: DataFrame, labelled: DataFrame, rules: DataFrame, id_column: str = "page_id", url_column: str = "url") -> DataFrame:
+def judge_urls(
+    pages: DataFrame,
+    labelled: DataFrame,
+    rules: DataFrame,
+    id_column: str = "page_id",
+    url_column: str = "url",
+    training_rows: int = TRAINING_ROWS,
+) -> DataFrame:
     """(id, host, path, rule, score, verdict) for each row of ``pages``.
 
     ``rules`` has (rule, verdict): a host, a slash and the start of a path, to
     ``allow`` or ``block``; the longest fitting rule decides.  Otherwise the
-    trees do, trained on ``labelled`` (url, bad); ``score`` is their
+    trees do, trained on about ``training_rows`` of ``labelled`` (url, bad), with
+    what all of it says about the hosts' suffixes; ``score`` is their
     probability that the url is bad.  Null labels are skipped, and without
     labels of both kinds all other urls are allowed, with a null score.  A null
     url has an empty host and path.  Equal urls are judged once.
@@ -87,13 +95,15 @@ def judge_urls(pages: DataFrame, labelled: DataFrame, rules: DataFrame, id_colum
     urls = pages.select(F.coalesce(F.col(url_column), F.lit("")).alias("url")).distinct().select("url", host.alias("host"), path.alias("path"))
     train = labelled.where("url is not null and bad is not null").select("url", F.col("bad").cast("int").alias("bad"))
     size = train.agg(F.count("*"), F.countDistinct("bad")).first()
-    share = min(1.0, TRAINING_ROWS / max(1, size[0]))
-    train = train.where(F.pmod(F.xxhash64("url"), F.lit(1 << 30)) < share * (1 << 30)).select("url", "bad", host.alias("host"), path.alias("path"))
+    share = min(1.0, training_rows / max(1, size[0]))
+    train = train.select("url", "bad", host.alias("host"), path.alias("path"))
     scored = urls.withColumn("score", F.lit(None).cast("double"))
     if size[1] == 2:
         suffixes = train.groupBy(F.substring_index("host", ".", -1).alias("suffix")).agg(
             F.count("*").alias("suffix_count"), ((F.sum("bad") + 1) / (F.count("*") + 2)).alias("suffix_share")
         )
+        # Suffixes are counted over all labelled urls; only the trees learn from a sample.
+        train = train.where(F.pmod(F.xxhash64("url"), F.lit(1 << 30)) < share * (1 << 30))
         vectors = VectorAssembler(inputCols=FEATURES, outputCol="features")
         trees = GBTClassifier(featuresCol="features", labelCol="bad", maxIter=TREES, maxDepth=DEPTH, seed=1)
         model = trees.fit(vectors.transform(lexical_features(train, suffixes)))

@@ -12,7 +12,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from cadence.llm import blocks, chat_format, katz
+from cadence.llm import blocks, chat_format, katz, url_filter
 from cadence.llm.cotraining import score_quality
 from cadence.llm.decontaminate import align, find_benchmark_passages
 from cadence.llm.jaccard_join import link_near_copies
@@ -216,6 +216,19 @@ def test_url_rules_and_trees(spark):
     assert {r["verdict"] for r in alone.where("rule is null").collect()} == {"allow"}
 
 
+def test_suffixes_are_counted_over_all_labelled_urls(spark, monkeypatch):
+    """URLs made up for the test."""
+    rows = [(f"http://site{i}.example.{'org' if i % 2 else 'com'}/", i % 2) for i in range(400)]
+    labelled = spark.createDataFrame(rows, "url string, bad int")
+    pages, rules = labelled.select(F.lit(1).alias("page_id"), "url").limit(1), spark.createDataFrame([], "rule string, verdict string")
+    seen, features = [], url_filter.lexical_features
+    monkeypatch.setattr(url_filter, "lexical_features", lambda urls, suffixes: seen.append((urls, suffixes)) or features(urls, suffixes))
+    judge_urls(pages, labelled, rules, training_rows=100)
+    learned, suffixes = seen[0]
+    assert learned.count() < 200
+    assert {r["suffix"]: r["suffix_count"] for r in suffixes.collect()} == {"com": 200, "org": 200}
+
+
 def test_edited_passages_are_found(spark):
     """Passages made up for the test."""
     item = " ".join(f"term{i}" for i in range(30))
