@@ -23,10 +23,10 @@ BLOCK_BYTES = 8 << 20
 LEAST_BLOCKS = 64
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, compression: str | None = None) -> DataFrame:
     """``df`` written as a table below the shared work folder and read back, which cuts its lineage."""
     path = new_output_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

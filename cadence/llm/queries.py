@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadence.llm import katz
+from cadence.llm import katz, token_files
+from cadence.llm.collocations import frequent_phrases, rank_collocations
 from cadence.llm.cotraining import score_quality
 from cadence.llm.decontaminate import find_benchmark_passages
 from cadence.llm.jaccard_join import link_near_copies
@@ -17,9 +18,11 @@ from cadence.llm.kd_shards import kd_shards
 from cadence.llm.merge_dropout import encode_texts
 from cadence.llm.repetition import repetition_rules
 from cadence.llm.suffix_dedup import remove_repeated_strings
+from cadence.session import new_output_dir
 
 LEAST_WORDS = 50
 SHARDS = 24
+END_OF_TEXT = 2
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -87,3 +90,17 @@ def text_probability(spark: SparkSession, root: str) -> DataFrame:
     found = katz.score(docs, model).select("document.doc_id", "n_tokens", "n_known", "base_score", "score")
     train_tokens = F.lit(model.n_tokens).cast("long").alias("train_tokens")
     return found.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score")
+
+
+def collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 phrases of each language whose parts occur together most out of proportion."""
+    docs = _table(spark, root, "documents").select("doc_id", "text", F.coalesce("lang", F.lit("und")).alias("lang"))
+    return rank_collocations(frequent_phrases(docs, "lang"), "lang", most=2000)
+
+
+def token_file_index(spark: SparkSession, root: str) -> DataFrame:
+    """Where every document's token ids lie in the written token files, and their checksum as read back."""
+    path = new_output_dir(spark, "token-files")
+    token_files.write_token_files(token_files.encode_texts(_table(spark, root, "documents"), END_OF_TEXT), path)
+    found = token_files.read_token_files(spark, path)
+    return found.select(F.col("id").alias("doc_id"), "start", F.col("n_ids").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))

@@ -116,3 +116,16 @@ def word_grams(words: np.ndarray, n: int) -> np.ndarray:
     for k in range(n):
         out += words[k : k + count] * _PLACES[k]
     return mixed(out)
+
+
+def join_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, limits: np.ndarray) -> pa.Array:
+    """Words of a byte buffer joined by single spaces; text ``i`` takes the words ``limits[i]`` to ``limits[i + 1]``."""
+    sizes = ends - starts + 1
+    at = np.append(0, np.cumsum(sizes))
+    source = np.arange(at[-1]) - np.repeat(at[:-1] - starts, sizes)
+    out = np.append(data, np.uint8(0x20))[np.minimum(source, len(data))]
+    out[at[1:] - 1] = 0x20
+    filled = np.diff(limits) > 0
+    out = np.delete(out, at[limits[1:][filled]] - 1)
+    offsets = at[limits] - np.append(0, np.cumsum(filled))
+    return pa.Array.from_buffers(pa.large_string(), len(filled), [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(out)])
