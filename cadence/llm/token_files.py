@@ -21,10 +21,11 @@ import os
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
+from struct import pack
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -33,12 +34,14 @@ from cadence.llm.blocks import stored
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 LONGEST_CODE = 16
-# Token ids in a block, and about how many a file holds.
+# Token ids in a block, and about how many a file and a part hold.
 BLOCK = 256
 FILE_IDS = 1 << 20
-PART_BYTES = 64 << 20
+PART_IDS = 16 << 20
 # Words keep their ids between texts; the store is emptied when it holds this many.
-KNOWN_WORDS = 500_000
+KNOWN_WORDS = 250_000
+# This many new words are encoded at once.
+NEW_WORDS = 4096
 
 
 # ---------------------------------------------------------------- token ids
@@ -54,12 +57,15 @@ class WordTokenizer:
     def encode(self, texts: list[bytes | None], end: bytes) -> list[bytes]:
         """The ids of each text as 32-bit numbers, ``end`` last."""
         split = [(text or b"").split() for text in texts]
-        new = list(set(chain.from_iterable(split)) - self.known.keys())
+        words = set(chain.from_iterable(split))
+        new = [w for w in words if w not in self.known]
         if len(self.known) + len(new) > KNOWN_WORDS:
             self.known.clear()
-            new = list(set(chain.from_iterable(split)))
-        encodings = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-        self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, encodings))
+            new = list(words)
+        for start in range(0, len(new), NEW_WORDS):
+            part = new[start : start + NEW_WORDS]
+            encodings = self.tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)
+            self.known.update((w, pack(f"<{len(e)}I", *e.ids)) for w, e in zip(part, encodings))
         return [b"".join(map(self.known.__getitem__, words)) + end for words in split]
 
 
@@ -166,7 +172,7 @@ class HuffmanCode:
 
 # ---------------------------------------------------------------- files
 
-CODED = "id long, n_ids int, codes binary, blocks array<long>"
+CODED = "part int, id long, n_ids int, codes binary, blocks array<long>"
 FILE = "part int, first long, texts array<long>, sizes array<int>, codes binary, blocks array<long>"
 
 
@@ -182,8 +188,8 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Files of about ``FILE_IDS`` token ids from coded texts in order."""
-    part, first, size, rows = TaskContext.get().partitionId(), 0, 0, []
+    """Files of about ``FILE_IDS`` token ids from coded texts sorted by part."""
+    part, first, size, rows = None, 0, 0, []
 
     def file() -> pa.RecordBatch:
         begins = 8 * np.cumsum([0] + [len(r["codes"]) for r in rows[:-1]])
@@ -196,11 +202,13 @@ def _files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start in range(0, len(batch), 256):
             for row in batch.slice(start, 256).to_pylist():
-                rows.append(row)
-                size += row["n_ids"]
-                if size >= FILE_IDS:
+                if rows and (size >= FILE_IDS or row["part"] != part):
                     yield file()
                     first, size, rows = first + size, 0, []
+                if row["part"] != part:
+                    part, first = row["part"], 0
+                rows.append(row)
+                size += row["n_ids"]
     if rows:
         yield file()
 
@@ -215,6 +223,11 @@ def write_token_files(encoded: DataFrame, path: str) -> None:
     lengths = code_lengths(by_id)
     spark.createDataFrame([(lengths.tobytes(),)], "lengths binary").coalesce(1).write.parquet(os.path.join(path, "code"))
 
+    # Parts take near equal shares of the texts; an id that fills several parts is spread over them.
+    parts = max(8, int(by_id.sum()) // PART_IDS + 1)
+    shares = F.percentile_approx("id", F.array(*[F.lit(k / parts) for k in range(1, parts)]), 100 * parts)
+    bounds = np.array(encoded.agg(shares.alias("bounds")).first()["bounds"] or [], np.int64)
+
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         huffman = HuffmanCode(lengths)
         for batch in batches:
@@ -223,8 +236,12 @@ def write_token_files(encoded: DataFrame, path: str) -> None:
                 texts = part.column("ids").to_pylist()
                 limits = np.cumsum([0] + [len(t) // 4 for t in texts])
                 data, begins, at = huffman.encode(np.frombuffer(b"".join(texts), "<u4"), limits)
+                ids = part.column("id").fill_null(-(2**63)).to_numpy()
+                low, high = np.searchsorted(bounds, ids, "left"), np.searchsorted(bounds, ids, "right")
+                spread = np.array([crc32(t) for t in texts])
                 yield pa.RecordBatch.from_pydict(
                     {
+                        "part": pa.array(low + spread % (high - low + 1), pa.int32()),
                         "id": part.column("id"),
                         "n_ids": pa.array(np.diff(limits), pa.int32()),
                         "codes": pa.array([data[a:b].tobytes() for a, b in zip(begins, begins[1:])], pa.binary()),
@@ -232,8 +249,7 @@ def write_token_files(encoded: DataFrame, path: str) -> None:
                     }
                 )
 
-    parts = max(8, int(by_id.sum()) // PART_BYTES + 1)
-    coded = encoded.mapInArrow(code, CODED).repartitionByRange(parts, "id", F.xxhash64("codes")).sortWithinPartitions("id", "codes")
+    coded = encoded.mapInArrow(code, CODED).repartition(parts, "part").sortWithinPartitions("part", "id", "codes")
     coded.mapInArrow(_files, FILE).write.parquet(os.path.join(path, "files"))
     # One row for each part; their number follows from the number of ids and stays small.
     sizes = spark.read.parquet(os.path.join(path, "files")).groupBy("part").agg(F.sum(F.aggregate("sizes", F.lit(0).cast("long"), lambda a, n: a + n)).alias("n"))
