@@ -11,8 +11,8 @@ group of texts, such as those of one language:
 2. Each block counts the survivors among its phrases, and the counts are summed
    by the phrases' words.
 
-A phrase is only as frequent as its words, so phrases with a rare word are left
-out from the start.
+A phrase is only as frequent as its parts.  So the first pass takes words first,
+then pairs of the words left, then longer phrases whose pairs are all left.
 """
 
 from __future__ import annotations
@@ -26,6 +26,8 @@ from cadence.llm import blocks, tokens
 
 LONGEST = 5
 LEAST_COUNT = 100
+# Bits of a hash that tell the phrases of one bucket apart in the first pass.  Phrases that share them count as one there.
+KEY_BITS = 24
 
 # What the bytes of a text are: part of a word, white space between words, or the end of a piece.
 _WORD, _SPACE, _BREAK = 0, 1, 2
@@ -69,6 +71,32 @@ def _all_hashes(found: list[_Phrases], n: int) -> np.ndarray:
     return blocks.joined([p.by_length[n - 1][1] for p in found], np.uint64)
 
 
+def _packed_keys(keys: np.ndarray) -> bytes:
+    """The low ``KEY_BITS`` bits of each key."""
+    return keys.astype("<u4").view(np.uint8).reshape(-1, 4)[:, : KEY_BITS // 8].tobytes()
+
+
+def _unpacked_keys(data: bytes) -> np.ndarray:
+    out = np.zeros((len(data) * 8 // KEY_BITS, 4), np.uint8)
+    out[:, : KEY_BITS // 8] = np.frombuffer(data, np.uint8).reshape(-1, KEY_BITS // 8)
+    return out.view("<u4").ravel()
+
+
+class _Survivors:
+    """The keys that a block got back from the buckets."""
+
+    def __init__(self, known: pa.Table, bits: int):
+        keys = [_unpacked_keys(k).astype(np.uint64) | np.uint64(b << KEY_BITS) for b, k in zip(known["bucket"].to_pylist(), known["keys"].to_pylist())]
+        self.keys = np.sort(blocks.joined(keys, np.uint64))
+        self.shift = np.uint64(64 - KEY_BITS - bits)
+
+    def holds(self, hashes: np.ndarray) -> np.ndarray:
+        if not len(self.keys):
+            return np.zeros(len(hashes), bool)
+        short = hashes >> self.shift
+        return self.keys[np.minimum(np.searchsorted(self.keys, short), len(self.keys) - 1)] == short
+
+
 def merged_summary(keys: list[np.ndarray], counts: list[np.ndarray], least: int) -> np.ndarray:
     """Keys left in a Misra-Gries summary of counted keys, sorted; no key that occurs ``least`` times or more is lost.
 
@@ -106,39 +134,50 @@ def frequent_phrases(docs: DataFrame, group_column: str, id_column: str = "doc_i
     """
     group = F.col(group_column).alias("group")
     dealt, bits = blocks.deal(docs, id_column, text_column, group, F.xxhash64(group_column).alias("group_key"))
-    rare = int(np.ceil(8 * np.log2(least)))
-    known = blocks.frequencies(dealt, lambda texts: _all_hashes(_phrases(texts, 1), 1), bits)
-
-    def send(key: tuple[pa.Scalar], texts: pa.Table, counts: pa.Table) -> pa.Table:
-        found = _phrases(texts, longest)
-        common = blocks.rarity(_all_hashes(found, 1), counts, bits) >= rare
-        hashes, done = [], 0
-        for part in found:
-            n_rare = np.append(0, np.cumsum(~common[done : done + len(part.starts)]))
-            done += len(part.starts)
-            hashes += [h[n_rare[at + n] == n_rare[at]] for n, (at, h) in enumerate(part.by_length, 1)]
-        keys, n = np.unique(blocks.short_keys(blocks.joined(hashes, np.uint64), bits), return_counts=True)
-        at = blocks.limits(keys, bits, 32 + bits)
-        full = np.flatnonzero(np.diff(at))
-        return pa.table(
-            {
-                "bucket": pa.array(full, pa.int64()),
-                "block": pa.array(np.full(len(full), key[0].as_py()), pa.int64()),
-                "keys": blocks.packed([keys[at[b] : at[b + 1]].astype(np.uint32) for b in full]),
-                "counts": blocks.packed([n[at[b] : at[b + 1]].astype(np.uint32) for b in full]),
-            }
-        )
+    texts = dealt.groupBy("block")
 
     def merge(sent: pa.Table) -> pa.Table:
-        keys = blocks.unpacked(sent["keys"], np.uint32)
+        keys = [_unpacked_keys(k) for k in sent["keys"].to_pylist()]
         left = merged_summary(keys, blocks.unpacked(sent["counts"], np.uint32), least)
-        kept = [k[np.isin(k, left, assume_unique=True)] for k in keys]
-        return pa.table({"block": sent["block"], "bucket": sent["bucket"], "keys": blocks.packed(kept)})
-
-    def count(key: tuple[pa.Scalar], texts: pa.Table, survivors: pa.Table) -> pa.Table:
-        survivors = survivors.sort_by("bucket")
-        parts = [k.astype(np.uint64) | np.uint64(b << 32) for b, k in zip(survivors["bucket"].to_pylist(), blocks.unpacked(survivors["keys"], np.uint32))]
-        left = blocks.joined(parts, np.uint64)
+        kept = [_packed_keys(k[np.isin(k, left, assume_unique=True)]) for k in keys]
+        return pa.table({"block": sent["block"], "bucket": sent["bucket"], "keys": pa.array(kept, pa.binary())})
+
+    def survivors(lengths: range, known: DataFrame | None = None, known_length: int = 0) -> DataFrame:
+        """Keys that may be frequent among the phrases of some lengths whose parts of ``known_length`` words all are."""
+
+        def send(key: tuple[pa.Scalar], texts: pa.Table, known: pa.Table | None = None) -> pa.Table:
+            hashes = []
+            common = None if known is None else _Survivors(known, bits)
+            for part in _phrases(texts, lengths[-1]):
+                if common is not None:
+                    at, h = part.by_length[known_length - 1]
+                    gaps = np.ones(len(part.starts) + 1, np.int64)
+                    gaps[at[common.holds(h)]] = 0
+                    gaps = np.append(0, np.cumsum(gaps))
+                for n in lengths:
+                    at, h = part.by_length[n - 1]
+                    hashes.append(h if common is None else h[gaps[at + n - known_length + 1] == gaps[at]])
+            keys, counts = np.unique(blocks.joined(hashes, np.uint64) >> np.uint64(64 - KEY_BITS - bits), return_counts=True)
+            at = blocks.limits(keys, bits, KEY_BITS + bits)
+            full = np.flatnonzero(np.diff(at))
+            return pa.table(
+                {
+                    "bucket": pa.array(full, pa.int64()),
+                    "block": pa.array(np.full(len(full), key[0].as_py()), pa.int64()),
+                    "keys": pa.array([_packed_keys(keys[at[b] : at[b + 1]]) for b in full], pa.binary()),
+                    "counts": blocks.packed([counts[at[b] : at[b + 1]].astype(np.uint32) for b in full]),
+                }
+            )
+
+        schema = "bucket long, block long, keys binary, counts binary"
+        if known is None:
+            sent = texts.applyInArrow(lambda key, texts: send(key, texts), schema)
+        else:
+            sent = texts.cogroup(known.groupBy("block")).applyInArrow(lambda key, texts, known: send(key, texts, known), schema)
+        return sent.groupBy("bucket").applyInArrow(merge, "block long, bucket long, keys binary")
+
+    def count(key: tuple[pa.Scalar], texts: pa.Table, known: pa.Table) -> pa.Table:
+        common = _Survivors(known, bits)
         names = dict(zip(texts["group_key"].to_pylist(), texts["group"].to_pylist()))
         found = _phrases(texts, longest)
         out = {"group": [], "phrase": [], "n_words": [], "n": []}
@@ -149,8 +188,7 @@ def frequent_phrases(docs: DataFrame, group_column: str, id_column: str = "doc_i
         out["n"].append(n)
         for length in range(1, longest + 1):
             hashes = _all_hashes(found, length)
-            short = blocks.short_keys(hashes, bits)
-            at = np.flatnonzero(left[np.minimum(np.searchsorted(left, short), len(left) - 1)] == short) if len(left) else np.zeros(0, np.int64)
+            at = np.flatnonzero(common.holds(hashes))
             _, first, n = np.unique(hashes[at], return_index=True, return_counts=True)
             first = at[first]
             order = np.argsort(first)
@@ -170,10 +208,12 @@ def frequent_phrases(docs: DataFrame, group_column: str, id_column: str = "doc_i
         joined = {k: pa.concat_arrays(out[k]) for k in ("group", "phrase")}
         return pa.table({**joined, **{k: pa.array(np.concatenate(out[k]), pa.int64()) for k in ("n_words", "n")}})
 
-    texts = dealt.groupBy("block")
-    sent = texts.cogroup(known.groupBy("block")).applyInArrow(send, "bucket long, block long, keys binary, counts binary")
-    survivors = sent.groupBy("bucket").applyInArrow(merge, "block long, bucket long, keys binary")
-    counted = texts.cogroup(survivors.groupBy("block")).applyInArrow(count, "group string, phrase string, n_words long, n long")
+    words = survivors(range(1, 2))
+    pairs = survivors(range(2, 3), words, 1)
+    known = words.union(pairs)
+    if longest > 2:
+        known = known.union(survivors(range(3, longest + 1), pairs, 2))
+    counted = texts.cogroup(known.groupBy("block")).applyInArrow(count, "group string, phrase string, n_words long, n long")
     folded = F.translate("phrase", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz").alias("phrase")
     total = counted.groupBy("group", folded, "n_words").agg(F.sum("n").alias("n"))
     return total.where((F.col("n_words") == 0) | (F.col("n") >= least)).withColumnRenamed("group", group_column)
