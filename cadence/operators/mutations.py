@@ -190,6 +190,11 @@ def delete_habits(changes: DataFrame, habit: DataFrame, habit_log: DataFrame) ->
 # ---------------------------------------------------------------- logs
 
 
+def named_logs(habit_log: DataFrame, changes: DataFrame) -> DataFrame:
+    """The stored logs that changes name.  Only ids of changes are sent around, not the log table."""
+    return habit_log.join(changes.select(F.col("log_id").alias("id")).distinct(), "id", "left_semi")
+
+
 def _log_keys(habit_log: DataFrame, habit: DataFrame) -> DataFrame:
     """Stored logs with the owner of their current habit."""
     owners = habit.select(F.col("id").alias("_h"), F.col("user_id").alias("_owner")).dropDuplicates(["_h"])
@@ -215,7 +220,7 @@ def log_change_outcome(action: Column) -> Column:
 def checked_log_changes(changes: DataFrame, habit_log: DataFrame, habit: DataFrame) -> DataFrame:
     """Each distinct log change with its outcome against the stored tables alone."""
     rows = quality.distinct_changes(changes)
-    keys = _log_keys(habit_log, habit).dropDuplicates(["_lid"])
+    keys = _log_keys(named_logs(habit_log, rows), habit).dropDuplicates(["_lid"])
     known = habit.select(F.col("id").alias("_t"), F.lit(True).alias("_target_known")).dropDuplicates(["_t"])
     joined = rows.join(keys, rows["log_id"] == keys["_lid"], "left").join(known, rows["habit_id"] == known["_t"], "left")
     return joined.withColumn("outcome", log_change_outcome(F.col("action")))

@@ -29,6 +29,9 @@ from cadence.functions import zones
 from cadence.operators import buckets
 
 AGGS = ("sum", "count", "boolean")
+STORED_VALUE = "decimal(12,2)"
+WIDE_VALUE = "decimal(22,2)"
+
 
 def effective_config(habit: DataFrame, app_user: DataFrame) -> DataFrame:
     """Each habit with its owner and the zone its periods are computed in.
@@ -108,7 +111,7 @@ def bucket_totals(keyed_logs: DataFrame) -> DataFrame:
 
 
 def value_by_agg(agg: Column, qty_sum: Column, log_count: Column) -> Column:
-    """The bucket value for aggregate kind ``agg``; empty buckets give 0."""
+    """The bucket value for aggregate kind ``agg``, wide enough for any sum; empty buckets give 0."""
     total = F.coalesce(qty_sum, F.lit(0))
     n = F.coalesce(log_count, F.lit(0))
     value = (
@@ -116,7 +119,7 @@ def value_by_agg(agg: Column, qty_sum: Column, log_count: Column) -> Column:
         .when(agg == "count", n)
         .when(agg == "boolean", F.when(n > 0, F.lit(1)).otherwise(F.lit(0)))
     )
-    return value.try_cast("decimal(12,2)")
+    return value.cast(WIDE_VALUE)
 
 
 def progress_ratio(value: Column, target: Column) -> Column:
@@ -124,11 +127,12 @@ def progress_ratio(value: Column, target: Column) -> Column:
     return F.when(target != 0, value.cast("double") / target.cast("double"))
 
 
-def rollup(config: DataFrame, habit_log: DataFrame, start_day: dt.date, end_day: dt.date, aggs=AGGS) -> DataFrame:
+def rollup(config: DataFrame, habit_log: DataFrame, start_day: dt.date, end_day: dt.date, aggs=AGGS, value_type: str = STORED_VALUE) -> DataFrame:
     """Gap-filled buckets with value, target and progress for every habit.
 
     Output: ``habit_id, bucket_start, bucket_end`` (local wall times),
-    ``value decimal(12,2), target_per_period, progress_ratio double``.
+    ``value``, ``target_per_period, progress_ratio double``.  A value that
+    ``value_type`` can't hold is NULL.
     """
     cfg = config.where(F.col("agg").isin(list(aggs)))
     grid = spine(cfg, start_day, end_day)
@@ -136,7 +140,7 @@ def rollup(config: DataFrame, habit_log: DataFrame, start_day: dt.date, end_day:
     keyed = logs_with_bucket(bounded_logs(habit_log, bounds), cfg)
     totals = bucket_totals(keyed)
     joined = grid.join(totals, ["habit_id", "bucket_start"], "left")
-    value = value_by_agg(F.col("agg"), F.col("qty_sum"), F.col("log_count"))
+    value = value_by_agg(F.col("agg"), F.col("qty_sum"), F.col("log_count")).try_cast(value_type)
     return joined.select(
         "habit_id",
         buckets.as_wall_time(F.col("bucket_start")).alias("bucket_start"),

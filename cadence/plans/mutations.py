@@ -91,11 +91,11 @@ def delete_users_of(spark: SparkSession, root: str, targets: DataFrame, output:
     return snapshot.write("summary", summary)
 
 
-def register_users(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
-    """Register accounts from sign-up requests; accepted users appended to app_user."""
+def register_users(spark: SparkSession, root: str, output: str | None = None, taken: int = 0) -> DataFrame:
+    """Register accounts from sign-up requests; accepted users, with ids above ``taken``, appended to app_user."""
     t = _tables(spark, root)
     snapshot = Snapshot(spark, "register_users", output)
-    registered = snapshot.write("registered", accounts.register(t.signup, t.app_user))
+    registered = snapshot.write("registered", accounts.register(t.signup, t.app_user, taken))
     snapshot.write("app_user", t.app_user.unionByName(accounts.new_user_rows(registered)))
     snapshot.write("rejected", registered.where(F.col("reason").isNotNull()))
     return registered.select("signup_id", "username", "email", "tz", "reason", "user_id")
@@ -112,10 +112,10 @@ def apply_log_changes(spark: SparkSession, root: str, output: str | None = None)
     return stored
 
 
-def apply_habit_changes(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
-    """Apply a habit change set in order; new habit and log tables and outcomes written."""
+def apply_habit_changes(spark: SparkSession, root: str, output: str | None = None, taken: int = 0) -> DataFrame:
+    """Apply a habit change set in order; new habit and log tables and outcomes written.  New ids are above ``taken``."""
     t = _tables(spark, root)
-    outcomes, new_habit, new_log = changes.apply_habit_changes(t.habit_change, t.habit, t.habit_log, t.app_user)
+    outcomes, new_habit, new_log = changes.apply_habit_changes(t.habit_change, t.habit, t.habit_log, t.app_user, taken)
     snapshot = Snapshot(spark, "apply_habit_changes", output)
     stored = snapshot.write("outcomes", outcomes)
     snapshot.write("habit", new_habit)
@@ -124,15 +124,22 @@ def apply_habit_changes(spark: SparkSession, root: str, output: str | None = Non
     return stored
 
 
-def ingest_log_submissions(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+def habit_history(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Every version of each habit's settings with the time it applied, under the habit change set; written as a table."""
+    t = _tables(spark, root)
+    found = changes.habit_history(t.habit_change, t.habit, t.habit_log, t.app_user)
+    return Snapshot(spark, "habit_history", output).write("habit_history", found)
+
+
+def ingest_log_submissions(spark: SparkSession, root: str, output: str | None = None, taken: int = 0) -> DataFrame:
     """Validate posted log entries, append accepted ones, quarantine the rest.
 
     Appends go through the ledger in ``output``; running again over the
-    same folder appends nothing twice.
+    same folder appends nothing twice.  New log ids are above ``taken``.
     """
     t = _tables(spark, root)
     snapshot = Snapshot(spark, "ingest_log_submissions", output)
-    ledger = ingest.LogAppendLedger(spark, snapshot.root, t.habit_log)
+    ledger = ingest.LogAppendLedger(spark, snapshot.root, t.habit_log, taken)
     ledger.append("batch", t.log_submission, t.app_user, t.habit)
     return ledger.results().select(*ingest.RESULT_COLUMNS)
 

@@ -7,6 +7,7 @@ the Parquet scan, and a missing or mistyped column fails the job at once.
 
 from __future__ import annotations
 
+import functools
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cadence.sources import schemas
+from cadence.sources.versions import newest_versions
 
 
 class SchemaMismatch(ValueError):
@@ -82,33 +84,28 @@ def read_table(spark: SparkSession, root: str, name: str, schema: T.StructType |
     return conform(spark.read.parquet(table_path(root, name)), name, schema)
 
 
-def read_jdbc_table(spark: SparkSession, url: str, name: str, properties: dict | None = None, partitioning: dict | None = None) -> DataFrame:
-    """Read table ``name`` from a relational database with the same checks.
+class Tables:
+    """Lazily read tables of one folder, each scanned once per job.
 
-    ``partitioning`` takes Spark's ``column``, ``lowerBound``, ``upperBound``
-    and ``numPartitions`` options so large tables are read in parallel ranges.
+    The folder holds the tables, or the versions that jobs published there.
     """
-    reader = spark.read.format("jdbc").option("url", url).option("dbtable", name)
-    for key, value in (properties or {}).items():
-        reader = reader.option(key, value)
-    if partitioning:
-        reader = reader.option("partitionColumn", partitioning["column"])
-        for key in ("lowerBound", "upperBound", "numPartitions"):
-            reader = reader.option(key, str(partitioning[key]))
-    return conform(reader.load(), name)
-
-
-class Tables:
-    """Lazily read tables of one folder, each scanned once per job."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
         self._cache: dict[str, DataFrame] = {}
+        self._versions: dict[str, list[str]] | None = None
+
+    def paths(self, name: str) -> list[str]:
+        """The folders that hold the newest rows of a table."""
+        if self._versions is None:
+            self._versions = newest_versions(self.spark, self.root)
+        return self._versions.get(name) or [table_path(self.root, name)]
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._cache:
-            self._cache[name] = read_table(self.spark, self.root, name)
+            parts = [conform(self.spark.read.parquet(path), name) for path in self.paths(name)]
+            self._cache[name] = functools.reduce(DataFrame.unionByName, parts)
         return self._cache[name]
 
     def __getattr__(self, name: str) -> DataFrame:
@@ -124,9 +121,9 @@ def load_tables(spark: SparkSession, root: str) -> DataFrame:
     and its number of declared columns.  Counting runs as one job over a
     union of per-table aggregates.
     """
-    parts = []
+    tables, parts = Tables(spark, root), []
     for name, schema in schemas.STORED_TABLES.items():
-        df = read_table(spark, root, name)
+        df = tables[name]
         parts.append(
             df.agg(F.count(F.lit(1)).alias("row_count")).select(
                 F.lit(name).alias("table_name"),

@@ -127,106 +127,59 @@ def stream_access_log(
 
 # ------------------------------------------------------------ log changes
 
-LOG_STATE = T.StructType(list(schemas.HABIT_LOG.fields) + [T.StructField("exists", T.BooleanType())])
 # Rows of changes.resolve_log_changes: one per change ('outcome') or touched log ('final').
-RESOLVED_SCHEMA = T.StructType(
-    [
-        T.StructField("kind", T.StringType()),
-        T.StructField("log_id", T.LongType()),
-        T.StructField("change_id", T.LongType()),
-        T.StructField("action", T.StringType()),
-        T.StructField("outcome", T.StringType()),
-        T.StructField("exists", T.BooleanType()),
-        T.StructField("habit_id", T.LongType()),
-        T.StructField("occurred_at", T.TimestampType()),
-        T.StructField("quantity", T.DecimalType(12, 2)),
-        T.StructField("note", T.StringType()),
-        T.StructField("created_at", T.TimestampType()),
-    ]
-)
+RESOLVED_SCHEMA = T.StructType.fromDDL(changes.LOG_FOLD_SCHEMA)
 
 
 class LogChangeState:
     """The log table maintained under a stream of edits and deletes.
 
-    The stored table is never rewritten.  Each batch records the final state
-    of every log it touched; the current table is the newest base (the
-    stored table, or the latest compacted snapshot) without touched ids plus
-    the newest recorded state of each log touched since, when it still
-    exists (merge on read).  ``compact`` writes the current table as a new
-    base so reads stay bounded however long the stream runs.
+    Changes may arrive in any order, while they apply in the order of their
+    ids.  So every change is kept in a journal, and each log that a batch
+    touches is resolved again from its stored row and all of its changes so
+    far.  The stored table is never rewritten: the current table is the stored
+    one, with the newest resolution of each touched log in its place.
     """
 
     def __init__(self, spark: SparkSession, root: str, base_log: DataFrame):
         self.sink = BatchSink(spark, root)
-        self.compactions = BatchSink(spark, os.path.join(root, "compactions"))
         self.base_log = base_log
 
-    def _base(self) -> tuple[DataFrame, int | None]:
-        """The newest base table and the batch it covers (None for the stored table)."""
-        upto = self.compactions.commits().agg(F.max(F.col("batch").cast("bigint"))).first()[0]
-        if upto is None:
-            return self.base_log, None
-        snapshot = self.compactions.read("log", schemas.HABIT_LOG, keep_batch=True)
-        return snapshot.where(F.col("batch") == str(upto)).drop("batch", "attempt"), int(upto)
-
-    def compact(self, upto_batch: int) -> None:
-        """Write the current table as the base covering batches up to ``upto_batch``."""
-        key = str(upto_batch)
-        if self.compactions.is_committed(key):
-            return
-        attempt = self.compactions.attempt(key)
-        attempt.write("log", self.current_log())
-        attempt.commit()
-
-    def _resolved(self, keep_batch: bool = False) -> DataFrame:
-        return self.sink.read("resolved", RESOLVED_SCHEMA, keep_batch=keep_batch)
+    def _newest(self, kind: str, key: str) -> DataFrame:
+        """The newest resolution of each change or log."""
+        rows = self.sink.read("resolved", RESOLVED_SCHEMA, keep_batch=True).where(F.col("kind") == kind)
+        fields = [c for c in RESOLVED_SCHEMA.fieldNames() if c != key]
+        latest = rows.groupBy(key).agg(F.max_by(F.struct(*fields), F.col("batch").cast("bigint")).alias("_s"))
+        return latest.select(key, "_s.*")
 
     def outcomes(self) -> DataFrame:
-        return self._resolved().where(F.col("kind") == "outcome").select("change_id", "log_id", "action", "outcome")
-
-    def _states(self, keep_batch: bool = False) -> DataFrame:
-        return self._resolved(keep_batch).where(F.col("kind") == "final").withColumnRenamed("log_id", "id")
-
-    def deltas(self, after: int | None = None) -> DataFrame:
-        """Newest recorded state per log touched after batch ``after`` (batch ids are numeric)."""
-        rows = self._states(keep_batch=True).withColumn("_v", F.col("batch").cast("bigint"))
-        if after is not None:
-            rows = rows.where(F.col("_v") > F.lit(after))
-        latest = rows.groupBy("id").agg(F.max_by(F.struct(*[c for c in LOG_STATE.fieldNames() if c != "id"]), "_v").alias("_s"))
-        return latest.select("id", *[F.col(f"_s.{c}").alias(c) for c in LOG_STATE.fieldNames() if c != "id"])
+        return self._newest("outcome", "change_id").select("change_id", "log_id", "action", "outcome")
 
     def current_log(self) -> DataFrame:
-        base, upto = self._base()
-        d = self.deltas(after=upto)
-        kept = d.where(F.col("exists")).select(*schemas.HABIT_LOG.fieldNames())
-        return base.join(d.select("id"), "id", "left_anti").unionByName(kept)
+        touched = self._newest("final", "log_id").withColumnRenamed("log_id", "id")
+        kept = touched.where("exists").select(*schemas.HABIT_LOG.fieldNames())
+        return self.base_log.join(touched.select("id"), "id", "left_anti").unionByName(kept)
 
     def apply(self, batch: str, change_rows: DataFrame, habit: DataFrame) -> None:
-        """Apply one batch of changes once, recording touched logs before and after."""
+        """Apply one batch of changes once."""
         if self.sink.is_committed(batch):
             return
-        seen = self.sink.seen_keys("resolved", RESOLVED_SCHEMA, "change_id", change_rows)
-        fresh = change_rows.dropDuplicates(["change_id"]).join(seen, "change_id", "left_anti")
-        touched_ids = fresh.select(F.col("log_id").alias("id")).distinct()
-        # The id range of the batch is pushed to the scan, so Parquet row-group
-        # statistics skip most of the log table before the semi-join.
-        span = touched_ids.agg(F.min("id").alias("lo"), F.max("id").alias("hi")).first()
-        current = self.current_log()
-        if span["lo"] is not None:
-            current = current.where(F.col("id").between(span["lo"], span["hi"]))
+        journal = self.sink.read("journal", schemas.LOG_CHANGE)
         attempt = self.sink.attempt(batch)
-        before = attempt.write("before", current.join(touched_ids, "id", "left_semi"))
-        # One write holds both the per-change outcomes and the touched logs' new states.
-        attempt.write("resolved", changes.resolve_log_changes(fresh, before, habit))
+        fresh = attempt.write("journal", change_rows.dropDuplicates(["change_id"]))
+        touched = fresh.select("log_id").distinct()
+        known = journal.join(touched, "log_id", "left_semi").unionByName(fresh)
+        attempt.write("resolved", changes.resolve_log_changes(known, self.base_log, habit))
         attempt.commit()
 
     def touched(self, batch: str) -> DataFrame:
-        """Habit and time of every log a committed batch touched, before and after it."""
-        before = self.sink.read("before", schemas.HABIT_LOG, keep_batch=True).where(F.col("batch") == batch)
-        after = self._states(keep_batch=True).where(F.col("batch") == batch)
+        """Habit and time of every log that a committed batch touched: as stored, and as of each batch so far."""
+        states = self.sink.read("resolved", RESOLVED_SCHEMA, keep_batch=True).where("kind = 'final'")
+        ids = states.where(F.col("batch") == batch).select("log_id").distinct()
+        stored = self.base_log.join(ids.withColumnRenamed("log_id", "id"), "id", "left_semi")
+        after = states.join(ids, "log_id", "left_semi").withColumnRenamed("log_id", "id")
         cols = ["id", "habit_id", "occurred_at"]
-        return before.select(*cols).unionByName(after.select(*cols)).where(F.col("habit_id").isNotNull())
+        return stored.select(*cols).unionByName(after.select(*cols)).where(F.col("habit_id").isNotNull())
 
 
 def stream_apply_log_changes(
@@ -235,12 +188,11 @@ def stream_apply_log_changes(
     output: str | None = None,
     source: str | None = None,
     files_per_trigger: int = FILES_PER_TRIGGER,
-    compact_every: int | None = None,
 ) -> DataFrame:
-    """Apply the log change feed as an upsert and delete stream; returns every outcome.
+    """Apply the log change feed as an upsert and delete stream; returns the outcome of every change so far.
 
-    With ``compact_every`` set, the maintained table is rewritten as a new
-    base after every that many batches.
+    Once the feed is drained, outcomes and logs are those of the batch job, in
+    whatever order the changes arrived.
     """
     configure(spark)
     tables = Tables(spark, root)
@@ -250,8 +202,6 @@ def stream_apply_log_changes(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         state.apply(str(batch_id), batch, habits)
-        if compact_every and (batch_id + 1) % compact_every == 0:
-            state.compact(batch_id)
 
     stream = _source(spark, _input_path(root, "log_change", source), schemas.LOG_CHANGE, files_per_trigger)
     _run(stream, handle, os.path.join(out, "_checkpoint"), "apply_log_changes")
@@ -318,7 +268,7 @@ class MaintainedRollup:
         )
         agg = self.config.select("habit_id", "agg")
         joined = grid.drop("value", "progress_ratio").join(totals, ["habit_id", "bucket_start"], "left").join(agg, "habit_id", "left")
-        value = rollup.value_by_agg(F.col("agg"), F.col("qty_sum"), F.col("log_count"))
+        value = rollup.value_by_agg(F.col("agg"), F.col("qty_sum"), F.col("log_count")).try_cast(rollup.STORED_VALUE)
         fresh = joined.select(
             "habit_id", "bucket_start", "bucket_end", value.alias("value"), "target_per_period",
             rollup.progress_ratio(value, F.col("target_per_period")).alias("progress_ratio"),
