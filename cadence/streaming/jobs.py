@@ -127,8 +127,8 @@ def stream_access_log(
 
 # ------------------------------------------------------------ log changes
 
-# Rows of changes.resolve_log_changes: one per change ('outcome') or touched log ('final').
-RESOLVED_SCHEMA = T.StructType.fromDDL(changes.LOG_FOLD_SCHEMA)
+# Rows of changes.resolve_log_changes.
+RESOLVED_SCHEMA = changes.LOG_FOLD_SCHEMA
 
 
 class LogChangeState:
