@@ -64,11 +64,12 @@ def measure(texts: pa.Array, grams: list[int]) -> dict[str, np.ndarray]:
         lengths = chars[ends] - chars[starts]
         own = tokens.mixed(which + np.uint64(1))
 
-        line_ends = np.union1d(np.flatnonzero(run.data == 10), run.offsets[1:])
-        line_starts = np.append(0, np.where(np.isin(line_ends[:-1], run.offsets), line_ends[:-1], line_ends[:-1] + 1)) if len(line_ends) else line_ends
-        first_word = np.searchsorted(starts, np.append(line_starts, len(run.data)))
-        worded = np.diff(first_word) > 0
-        line_starts, line_ends, first_word, next_word = line_starts[worded], line_ends[worded], first_word[:-1][worded], first_word[1:][worded]
+        breaks = np.flatnonzero(run.data == 10)
+        line_starts = np.sort(np.append(run.offsets[:-1], breaks + 1))
+        line_ends = np.sort(np.append(breaks, run.offsets[1:]))
+        first_word, next_word = np.searchsorted(starts, line_starts), np.searchsorted(starts, line_ends)
+        worded = next_word > first_word
+        line_starts, line_ends, first_word, next_word = line_starts[worded], line_ends[worded], first_word[worded], next_word[worded]
         text_of_line = which[first_word].astype(np.int64)
         keys = run.hashes(line_starts, line_ends) ^ own[first_word]
         earlier = np.ones(len(keys), bool)

@@ -18,7 +18,7 @@ from cadence.llm.decontaminate import align, find_benchmark_passages
 from cadence.llm.jaccard_join import link_near_copies
 from cadence.llm.kd_shards import kd_shards
 from cadence.llm.merge_dropout import MODEL_FILE, Codec, decode_ids, encode_texts
-from cadence.llm.repetition import repetition_rules
+from cadence.llm.repetition import measure, repetition_rules
 from cadence.llm.suffix_dedup import HOT, remove_repeated_strings, shared_pieces
 from cadence.llm.suffixes import repeated
 from cadence.llm.url_filter import judge_urls
@@ -110,6 +110,20 @@ def test_repetition_measures(spark):
     assert got[5]["n_dup_lines"] == 1
 
 
+def test_repetition_counts_match_a_plain_reading():
+    """Random short texts of few words, with line feeds anywhere."""
+    rng = np.random.default_rng(9)
+    texts = ["".join(rng.choice(["a", "b", " ", "\n", "\r", "é "], rng.integers(0, 30))) for _ in range(3000)]
+    got = measure(pa.array([*texts, None]), [])
+    for i, text in enumerate([*texts, ""]):
+        found = [w for w in WORD.findall(text)]
+        lines = [line for line in text.split("\n") if WORD.search(line)]
+        grams = [tuple(found[k : k + 3]) for k in range(len(found) - 2)]
+        inside = {k + j for k, g in enumerate(grams) if grams.count(g) > 1 for j in range(3)}
+        want = len(found), len(lines), len(lines) - len(set(lines)), len(inside), sum(map(len, found))
+        assert tuple(int(got[c][i]) for c in ("n_words", "n_lines", "n_dup_lines", "n_repeat_words", "word_chars")) == want, repr(text)
+
+
 def test_model_probabilities_match_a_plain_reading(docs, texts):
     model = katz.train(docs.where("doc_id is not null").dropDuplicates(["doc_id"]))
     rows = [[*words(t), None] for t in texts]
