@@ -18,9 +18,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Entries of the tz database that are not usable zones: the placeholder for
-# unconfigured systems, the local-time link, and 'ROC', a backward link the
-# JVM's zone rules do not carry.
-EXCLUDED_NAMES = frozenset({"Factory", "localtime", "ROC"})
+# unconfigured systems and the local-time link.
+EXCLUDED_NAMES = frozenset({"Factory", "localtime"})
+# A link that the JVM's zone rules do not carry, and the zone it stands for.
+LINKS = {"ROC": "Asia/Taipei"}
 
 DEFAULT_ZONE = "America/Toronto"
 
@@ -36,9 +37,16 @@ def is_valid_zone(zone: Column) -> Column:
     return F.coalesce(zone.isin(list(zone_names())), F.lit(False))
 
 
+def known_name(zone: Column) -> Column:
+    """A valid zone under a name that the JVM knows."""
+    for name, target in LINKS.items():
+        zone = F.when(zone == name, F.lit(target)).otherwise(zone)
+    return zone
+
+
 def safe_zone(zone: Column) -> Column:
     """``zone`` when valid, else NULL, so zone functions never see bad names."""
-    return F.when(is_valid_zone(zone), zone)
+    return F.when(is_valid_zone(zone), known_name(zone))
 
 
 def local_time(instant: Column, zone: Column) -> Column:
@@ -57,12 +65,12 @@ def local_date_of_valid(instant: Column, zone: Column) -> Column:
     For rows filtered on ``is_valid_zone`` earlier in the plan; skipping the
     repeated name check keeps plans small.
     """
-    return F.to_date(F.from_utc_timestamp(instant, zone))
+    return F.to_date(F.from_utc_timestamp(instant, known_name(zone)))
 
 
 def local_time_of_valid(instant: Column, zone: Column) -> Column:
     """Wall-clock time of ``instant`` in a zone already known to be valid."""
-    return F.from_utc_timestamp(instant, zone).cast("timestamp_ntz")
+    return F.from_utc_timestamp(instant, known_name(zone)).cast("timestamp_ntz")
 
 
 def instant_of_local(wall_time: Column, zone: Column) -> Column:

@@ -8,10 +8,12 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from cadence.functions import http, zones
 from cadence.operators import access_log, sessions
 from cadence.plans import access as jobs
 from cadence.plans import oracles
 from cadence.sources import schemas
+from cadence.sources.tables import Tables
 
 from compare import assert_same
 
@@ -134,3 +136,24 @@ def test_revoke_all_sessions_of_users(spark, small_root):
     deleted, remaining = sessions.revoked_for_users(t.user_sessions, some)
     assert deleted.count() + remaining.count() == t.user_sessions.count()
     assert remaining.join(some, "user_id", "left_semi").count() == 0
+
+
+def test_only_ascii_letters_of_header_names_change_case(spark):
+    """Header names made up for the test."""
+    names = ["x-api-KEY", "x-ÉTÉ-üb", "a b-C d", "ÀB-cd", "--x", ""]
+    got = spark.createDataFrame([(n,) for n in names], "n string").select(http.canonical_name(F.col("n"))).collect()
+    assert [r[0] for r in got] == ["X-Api-Key", "X-ÉtÉ-üb", "A b-C d", "Àb-Cd", "--X", ""]
+
+
+def test_written_log_lines_need_no_exchange(spark, small_root):
+    """Lines are made from each record alone; the report meets sessions once, on the token."""
+    t = Tables(spark, small_root)
+    lines = access_log.log_lines(access_log.log_rows(t.request_record))
+    assert "Exchange" not in lines._jdf.queryExecution().executedPlan().toString()
+    report = access_log.report(t.request_record, t.user_sessions, t.app_user)
+    assert report._jdf.queryExecution().executedPlan().toString().count("FileScan parquet") == 3
+
+
+def test_linked_zone_names_are_zones(spark):
+    row = spark.sql("select timestamp'2025-03-01 20:00:00Z' t").select(zones.local_date(F.col("t"), F.lit("ROC")), zones.is_valid_zone(F.lit("ROC"))).first()
+    assert str(row[0]) == "2025-03-02" and row[1]

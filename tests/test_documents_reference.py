@@ -19,7 +19,7 @@ from cadence.sources.tables import Tables
 
 from conftest import data_dir
 
-ZONES = set(zoneinfo.available_timezones()) - {"Factory", "localtime", "ROC"}
+ZONES = set(zoneinfo.available_timezones()) - {"Factory", "localtime"}
 UTC = dt.timezone.utc
 
 
