@@ -82,10 +82,12 @@ def scan_bounds(spine_df: DataFrame) -> tuple[dt.datetime, dt.datetime] | None:
 
 
 def bounded_logs(habit_log: DataFrame, bounds: tuple[dt.datetime, dt.datetime] | None) -> DataFrame:
-    """Logs restricted to ``[lo, hi)`` on ``occurred_at`` (pushed to the scan)."""
+    """Logs restricted to ``[lo, hi)`` on ``occurred_at`` (pushed to the scan), and to their months if the table has a column ``month``."""
     if bounds is None:
         return habit_log.where(F.lit(False))
     lo, hi = bounds
+    if "month" in habit_log.columns:
+        habit_log = habit_log.where(F.col("month").between(lo.isoformat()[:7], hi.isoformat()[:7]))
     return habit_log.where((F.col("occurred_at") >= F.lit(lo)) & (F.col("occurred_at") < F.lit(hi)))
 
 

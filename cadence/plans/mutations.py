@@ -55,7 +55,7 @@ def delete_habits(spark: SparkSession, root: str, output: str | None = None) ->
     snapshot = Snapshot(spark, "delete_habits", output)
     result = snapshot.write("deleted", deleted)
     snapshot.write("habit", habits)
-    snapshot.write("habit_log", logs)
+    snapshot.write_logs(t, logs)
     return result
 
 
@@ -64,7 +64,7 @@ def update_logs(spark: SparkSession, root: str, output: str | None = None) -> Da
     t = _tables(spark, root)
     snapshot = Snapshot(spark, "update_logs", output)
     edited = snapshot.write("edited", mutations.update_logs(t.log_change, t.habit_log, t.habit))
-    snapshot.write("habit_log", t.habit_log.join(edited.select("id"), "id", "left_anti").unionByName(edited))
+    snapshot.write_logs(t, t.habit_log.join(edited.select("id"), "id", "left_anti").unionByName(edited))
     return edited
 
 
@@ -74,7 +74,7 @@ def delete_logs(spark: SparkSession, root: str, output: str | None = None) -> Da
     deleted, remaining = mutations.delete_logs(t.log_change, t.habit_log, t.habit)
     snapshot = Snapshot(spark, "delete_logs", output)
     result = snapshot.write("deleted", deleted)
-    snapshot.write("habit_log", remaining)
+    snapshot.write_logs(t, remaining)
     return result
 
 
@@ -107,7 +107,7 @@ def apply_log_changes(spark: SparkSession, root: str, output: str | None = None)
     outcomes, new_log = changes.apply_log_changes(t.log_change, t.habit_log, t.habit)
     snapshot = Snapshot(spark, "apply_log_changes", output)
     stored = snapshot.write("outcomes", outcomes)
-    snapshot.write("habit_log", new_log)
+    snapshot.write_logs(t, new_log)
     snapshot.write("rejected", stored.where(F.col("outcome") != "applied"))
     return stored
 
@@ -119,7 +119,7 @@ def apply_habit_changes(spark: SparkSession, root: str, output: str | None = Non
     snapshot = Snapshot(spark, "apply_habit_changes", output)
     stored = snapshot.write("outcomes", outcomes)
     snapshot.write("habit", new_habit)
-    snapshot.write("habit_log", new_log)
+    snapshot.write_logs(t, new_log)
     snapshot.write("rejected", stored.where(~F.col("outcome").isin("applied", "created")))
     return stored
 
@@ -175,5 +175,5 @@ def remove_double_entries(spark: SparkSession, root: str, output: str | None = N
     snapshot = Snapshot(spark, "remove_double_entries", output)
     repeats = t.habit_log.alias("l").join(doubled, same).where("l.id != d.kept_id").select("l.*", "d.kept_id")
     removed = snapshot.write("removed", repeats)
-    snapshot.write("habit_log", t.habit_log.join(removed.select("id"), "id", "left_anti"))
+    snapshot.write_logs(t, t.habit_log.join(removed.select("id"), "id", "left_anti"))
     return removed.select("id", "kept_id")

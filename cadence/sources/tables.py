@@ -9,8 +9,9 @@ from __future__ import annotations
 
 import functools
 import os
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -55,12 +56,13 @@ def check_schema(name: str, declared: T.StructType, stored: T.StructType) -> Non
         raise SchemaMismatch(f"{name}: " + "; ".join(problems))
 
 
-def conform(df: DataFrame, name: str, schema: T.StructType | None = None) -> DataFrame:
+def conform(df: DataFrame, name: str, schema: T.StructType | None = None, keep: Sequence[Column] = ()) -> DataFrame:
     """Check ``df`` against table ``name``'s declared schema and select it typed.
 
     Fails on a missing or incompatibly typed column; widens compatible types
     (an int id to bigint, a narrower decimal) and reinterprets instants
-    stored without the UTC flag as UTC.  Nothing else is changed.
+    stored without the UTC flag as UTC.  Nothing else is changed.  The columns
+    ``keep`` follow the declared ones.
     """
     declared = schema or schemas.ALL_TABLES[name]
     check_schema(name, declared, df.schema)
@@ -71,7 +73,7 @@ def conform(df: DataFrame, name: str, schema: T.StructType | None = None) -> Dat
         if found[field.name] != field.dataType:
             col = col.cast(field.dataType)
         cols.append(col.alias(field.name))
-    return df.select(*cols)
+    return df.select(*cols, *keep)
 
 
 def read_table(spark: SparkSession, root: str, name: str, schema: T.StructType | None = None) -> DataFrame:
@@ -84,6 +86,10 @@ def read_table(spark: SparkSession, root: str, name: str, schema: T.StructType |
     return conform(spark.read.parquet(table_path(root, name)), name, schema)
 
 
+# The partition column of a log table laid out by UTC month ('yyyy-MM').
+MONTH = "month"
+
+
 class Tables:
     """Lazily read tables of one folder, each scanned once per job.
 
@@ -108,6 +114,15 @@ class Tables:
             self._cache[name] = functools.reduce(DataFrame.unionByName, parts)
         return self._cache[name]
 
+    @functools.cached_property
+    def logs_by_month(self) -> DataFrame:
+        """The log table, with the column ``month`` if it is laid out by month; a filter on it skips whole folders."""
+        parts = [self.spark.read.parquet(path) for path in self.paths("habit_log")]
+        if not all(MONTH in part.columns for part in parts):
+            return self.habit_log
+        month = F.substring(F.col(MONTH).cast("string"), 1, 7).alias(MONTH)
+        return functools.reduce(DataFrame.unionByName, [conform(part, "habit_log", keep=[month]) for part in parts])
+
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in schemas.ALL_TABLES:
             raise AttributeError(name)

@@ -7,7 +7,7 @@ import decimal
 from collections import Counter
 
 from cadence.operators import changes
-from cadence.plans import mutations, nightly, rollups
+from cadence.plans import loads, mutations, nightly, rollups
 from cadence.sources import schemas
 from cadence.sources.tables import Tables, table_path
 from cadence.sources.versions import newest_versions, publish
@@ -131,3 +131,20 @@ def test_history_of_one_habit(spark, scratch):
 
 def test_history_is_written(spark, small_root, scratch):
     assert mutations.habit_history(spark, small_root, scratch).count() == spark.read.parquet(table_path(scratch, "habit_history")).count() > 0
+
+
+def test_log_changes_keep_the_layout_by_month(spark, small_root, scratch):
+    """After an edit, the rollup still reads the months it needs only."""
+    loads.write_tables(spark, small_root, scratch + "/a")
+    for name in schemas.RAW_INPUTS:
+        Tables(spark, small_root)[name].write.parquet(table_path(scratch + "/a", name))
+    mutations.apply_log_changes(spark, scratch + "/a", scratch + "/b")
+    publish(spark, scratch + "/c", {name: [table_path(scratch + "/a", name)] for name in schemas.STORED_TABLES})
+    publish(spark, scratch + "/c", {"habit_log": [table_path(scratch + "/b", "habit_log")]})
+    found = rollups.compute_rollup(spark, scratch + "/c", "2025-03-10T00:00", "2025-03-12T00:00")
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(month" in plan
+    months = {f.split("month=")[1][:7] for f in Tables(spark, scratch + "/c").logs_by_month.inputFiles()}
+    assert len(months) > 12
+    _, new_log = changes.apply_log_changes(*(Tables(spark, small_root)[n] for n in ("log_change", "habit_log", "habit")))
+    assert rows_of(Tables(spark, scratch + "/c").habit_log) == rows_of(new_log)
