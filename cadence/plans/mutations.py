@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadence.operators import accounts, changes, ingest, mutations
+from cadence.operators import accounts, changes, differences, ingest, mutations, versions
 from cadence.session import configure
 from cadence.sources.snapshots import Snapshot
 from cadence.sources.tables import Tables
@@ -131,6 +131,14 @@ def habit_history(spark: SparkSession, root: str, output: str | None = None) ->
     return Snapshot(spark, "habit_history", output).write("habit_history", found)
 
 
+def progress_by_version(spark: SparkSession, root: str) -> DataFrame:
+    """Each habit's past periods judged by the settings of their day: how many of them met the target, by version."""
+    t = _tables(spark, root)
+    history = changes.habit_history(t.habit_change, t.habit, t.habit_log, t.app_user)
+    _, _, logs = changes.apply_habit_changes(t.habit_change, t.habit, t.habit_log, t.app_user)
+    return versions.progress_by_version(versions.in_force(history, t.app_user), logs)
+
+
 def ingest_log_submissions(spark: SparkSession, root: str, output: str | None = None, taken: int = 0) -> DataFrame:
     """Validate posted log entries, append accepted ones, quarantine the rest.
 
@@ -177,3 +185,10 @@ def remove_double_entries(spark: SparkSession, root: str, output: str | None = N
     removed = snapshot.write("removed", repeats)
     snapshot.write_logs(t, t.habit_log.join(removed.select("id"), "id", "left_anti"))
     return removed.select("id", "kept_id")
+
+
+def suspect_quantities(spark: SparkSession, root: str, factor: int = 100, output: str | None = None) -> DataFrame:
+    """Logs far above the other quantities of their habit, written whole to a table for review."""
+    t = _tables(spark, root)
+    suspects = Snapshot(spark, "suspect_quantities", output).write("suspects", differences.suspect_quantities(t.habit_log, factor))
+    return suspects.select("id", "habit_id", "quantity", "median_quantity")
