@@ -18,7 +18,7 @@ from cadence.llm.kd_shards import kd_shards
 from cadence.llm.merge_dropout import encode_texts
 from cadence.llm.repetition import repetition_rules
 from cadence.llm.suffix_dedup import remove_repeated_strings
-from cadence.session import new_output_dir
+from cadence.session import configure, new_output_dir
 
 LEAST_WORDS = 50
 SHARDS = 24
@@ -100,6 +100,7 @@ def collocations(spark: SparkSession, root: str) -> DataFrame:
 
 def token_file_index(spark: SparkSession, root: str) -> DataFrame:
     """Where every document's token ids lie in the written token files, and their checksum as read back."""
+    configure(spark)
     path = new_output_dir(spark, "token-files")
     token_files.write_token_files(token_files.encode_texts(_table(spark, root, "documents"), END_OF_TEXT), path)
     found = token_files.read_token_files(spark, path)

@@ -39,7 +39,7 @@ BLOCK = 256
 FILE_IDS = 1 << 20
 PART_IDS = 16 << 20
 # Words keep their ids between texts; the store is emptied when it holds this many.
-KNOWN_WORDS = 250_000
+KNOWN_WORDS = 200_000
 # This many new words are encoded at once.
 NEW_WORDS = 4096
 
@@ -177,6 +177,8 @@ FILE = "part int, first long, texts array<long>, sizes array<int>, codes binary,
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    # All texts are encoded by now; later steps need the memory of a worker's known words.
+    _tokenizer.cache_clear()
     total = np.zeros(0, np.int64)
     for batch in batches:
         for ids in batch.column("ids").to_pylist():
