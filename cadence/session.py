@@ -28,6 +28,9 @@ JOB_CONF = {
     # when that costs them another exchange.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Rows that hold whole texts or files are large; a batch of them must fit a
+    # worker several times.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(16 << 20),
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A JSON object that repeats a key is still one object; like common JSON
     # readers, keep the last value instead of rejecting the document.
