@@ -10,6 +10,7 @@ import re
 import numpy as np
 import pyarrow as pa
 import pytest
+import sentencepiece
 from pyspark.sql import functions as F
 
 from cadence.llm import blocks, chat_format, katz, url_filter
@@ -159,8 +160,6 @@ def test_model_probabilities_match_a_plain_reading(docs, texts):
 
 
 def test_encoding_is_lossless_and_seeded(docs, texts):
-    import sentencepiece
-
     path = os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE)
     codec, plain = Codec(open(path, "rb").read()), sentencepiece.SentencePieceProcessor(model_file=path)
     for text in ["two  spaces \n\x00 漢字", "▁ mark ▁", "<s> </s> <0x41>", *filter(None, texts)]:
@@ -174,10 +173,44 @@ def test_encoding_is_lossless_and_seeded(docs, texts):
     assert back == dict(enumerate(texts))
 
 
+def cut_plainly(word, scores, skip):
+    """Merge the best pair again and again; a skipped pair stays apart until one of its sides changes."""
+    pieces, apart = list(word), [False] * len(word)
+    while True:
+        pairs = [(-scores[a + b], i) for i, (a, b) in enumerate(zip(pieces, pieces[1:])) if a + b in scores and not apart[i]]
+        if not pairs:
+            return pieces
+        i = min(pairs)[1]
+        if skip():
+            apart[i] = True
+            continue
+        pieces[i : i + 2], apart[i : i + 2] = [pieces[i] + pieces[i + 1]], [False]
+        if i:
+            apart[i - 1] = False
+
+
+def test_dropout_is_the_same_for_words_merged_together_and_alone():
+    model = open(os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE), "rb").read()
+    codec, vocabulary = Codec(model, 0.3, 5), sentencepiece.SentencePieceProcessor(model_proto=model)
+    scores, pieces = {piece: vocabulary.get_score(i) for piece, i in codec.ids.items()}, list(codec.ids)
+    rng = np.random.default_rng(8)
+    words = ["▁" + "".join(rng.choice(list("etaoinshrdé漢"), rng.integers(1, 60))) for _ in range(300)]
+    keys = rng.integers(0, 2**64, len(words), dtype=np.uint64)
+    table = np.full((64, len(words)), -1)
+    for k, word in enumerate(words):
+        table[: len(word), k] = codec._symbol_of[[ord(c) for c in word.replace("▁", " ")]]
+    together = codec._merge_all(table, keys)[0]
+    for k, word in enumerate(words):
+        skips = iter(codec._skipped(keys[k], np.arange(200)).tolist())
+        found = together[:, k][together[:, k] >= 0].tolist()
+        assert found == codec._merge_long(table[: len(word), k], keys[k]).tolist()
+        assert [pieces[p] if p < len(pieces) else chr(p - len(pieces)) for p in found] == cut_plainly(word, scores, lambda: next(skips))
+
+
 def test_each_occurrence_of_a_word_has_its_own_dropout():
     model = open(os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE), "rb").read()
     text = " ".join(["information"] * 3000)
-    codec, plain = Codec(model, 0.1, 1), Codec(model)
+    codec, plain, plain_model = Codec(model, 0.1, 1), Codec(model), sentencepiece.SentencePieceProcessor(model_proto=model)
     ids, start, cuts = codec.encode(text, 7), 0, collections.Counter()
     for k in range(1, len(ids) + 1):
         if k == len(ids) or codec.strings[ids[k]].startswith(b" "):
@@ -186,8 +219,10 @@ def test_each_occurrence_of_a_word_has_its_own_dropout():
     assert cuts.total() == 3000 and len(cuts) > 4
     # As often whole as with independent random skips.
     rng, whole = np.random.default_rng(4), tuple(plain.encode("information"))
-    random = [tuple(plain._merged("▁information", iter([*np.flatnonzero(rng.random(99) < 0.1).tolist(), -1]))[2]) for _ in range(3000)]
-    assert abs(cuts[whole] - random.count(whole)) < 200
+    scores = {piece: plain_model.get_score(i) for piece, i in plain.ids.items()}
+    random = collections.Counter(tuple(plain.ids[p] for p in cut_plainly("▁information", scores, lambda: rng.random() < 0.1)) for _ in range(3000))
+    assert abs(cuts[whole] - random[whole]) < 200
+    assert all(abs(cuts[cut] - n) < 150 for cut, n in random.most_common(6)[1:])
     assert codec.encode(text, 7) == ids == Codec(model, 0.1, 1).encode(text, 7) != codec.encode(text, 8)
     # What is kept between texts doesn't change the pieces.
     assert codec.encode(text[:600], 7) == Codec(model, 0.1, 1).encode(text[:600], 7)
