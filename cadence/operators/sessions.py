@@ -72,13 +72,17 @@ def logins(records: DataFrame, app_user: DataFrame) -> DataFrame:
 
 
 def open_sessions(records: DataFrame, app_user: DataFrame, secret: str | None = None) -> DataFrame:
-    """One new session per successful login, expiring 720 hours later.
+    """One new session per successful login, expiring 720 hours later."""
+    return signed_in(logins(records, app_user), secret)
+
+
+def signed_in(found: DataFrame, secret: str | None = None) -> DataFrame:
+    """A session for each row (record_id, user_id, ts) that signs a user in.
 
     The token is the hex SHA-256 of the secret and the record id, unique per
     record; the session id is a UUID-shaped digest of the token.
     """
     key = secret or secrets.token_hex(32)
-    found = logins(records, app_user)
     token = F.sha2(F.concat_ws(":", F.lit(key), F.lit("token"), F.col("record_id").cast("string")), 256)
     sid = _uuid_text(F.sha2(F.concat_ws(":", F.lit(key), F.lit("id"), F.col("record_id").cast("string")), 256))
     return found.select(
