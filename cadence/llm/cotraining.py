@@ -2,9 +2,10 @@
 
 One view is the text: its words and its mix of bytes.  The other is metadata:
 columns such as language, source and length.  Each view trains a logistic model
-on the labelled documents.  Over several rounds, each labels the unlabelled
-documents it is surest of for the other one.  Both outputs are then calibrated
-together on labelled documents that were set apart, and score all documents.
+on the labelled documents.  In every round both score all unlabelled documents,
+and each labels those of the whole table that it is surest of for the other one.
+Both outputs are then calibrated together on labelled documents that were set
+apart, and score all documents.
 """
 
 from __future__ import annotations
@@ -13,16 +14,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cadence.llm import tokens
+from cadence.llm.blocks import stored
 
-# Labelled documents, and as many unlabelled ones, that the models are trained on, about.
+# Labelled documents that the models are trained on, about.
 SAMPLE = 8_000
 ROUNDS = 4
-# Share of the unlabelled documents that each view labels in a round, split between both classes.
-CONFIDENT = 0.05
+# Unlabelled documents that each view labels in a round at most, split between both classes.
+TAUGHT = 400
 WORD_BITS, META_BITS = 18, 12
 BYTE_CLASSES = 256
 # A feature counts if its rate differs between the classes by this many standard errors.
@@ -81,41 +84,82 @@ def _rows(sets: list[np.ndarray]) -> Rows:
     return np.cumsum([0] + [len(s) for s in sets]), np.concatenate([np.zeros(0, np.int32), *sets])
 
 
-def _picked(sets: list[np.ndarray], which: np.ndarray) -> Rows:
-    return _rows([sets[i] for i in which.tolist()])
+class View:
+    """One view's model and the examples it has learned from."""
 
+    def __init__(self, size: int, sets: list[np.ndarray], labels: np.ndarray):
+        self.sets, self.labels, self.size = sets, labels, size
+        self.learn([], np.zeros(0))
 
-def cotrain(text: list[np.ndarray], meta: list[np.ndarray], labels: np.ndarray) -> tuple[Logistic, Logistic, np.ndarray]:
-    """Models of both views and the weights (text, metadata, bias) that calibrate them; label -1 means none."""
-    known, pool = np.flatnonzero(labels >= 0), np.flatnonzero(labels < 0)
-    apart, known = known[::5], np.delete(known, np.s_[::5])
-    views = [(text, (1 << WORD_BITS) + BYTE_CLASSES * 8), (meta, 1 << META_BITS)]
-    taught = [(known, labels[known].astype(float))] * 2
-    models = [Logistic(size).fit(_picked(sets, known), labels[known].astype(float)) for sets, size in views]
-    for _ in range(ROUNDS):
-        count = int(len(pool) * CONFIDENT)
-        if not count:
-            break
-        share = labels[known].mean()
-        prior = np.log((share + 1e-6) / (1 - share + 1e-6))
-        lessons = []
-        for (sets, _size), model in zip(views, models):
-            logits = model.logits(_picked(sets, pool))
-            order = np.argsort(logits, kind="stable")
-            bad, good = order[: int(count * (1 - share))], order[len(order) - int(count * share) :]
-            # A view without evidence repeats the prior, which teaches nothing.
-            sure = np.concatenate([bad[logits[bad] < min(0, prior) - 1], good[logits[good] > max(0, prior) + 1]])
-            lessons.append((pool[sure], (logits[sure] > 0).astype(float)))
-        taught = [tuple(np.concatenate(x) for x in zip(taught[k], lessons[1 - k])) for k in range(2)]
-        pool = np.setdiff1d(pool, np.concatenate([x[0] for x in lessons]))
-        models = [Logistic(size).fit(_picked(sets, rows), own) for (sets, size), (rows, own) in zip(views, taught)]
-    seen = np.column_stack([model.logits(_picked(sets, apart)) for (sets, _), model in zip(views, models)] + [np.ones(len(apart))])
-    weights, target = np.array([1.0, 0.0, 0.0]), labels[apart]
-    for _ in range(30):  # Newton's method
+    def learn(self, sets: list[np.ndarray], labels: np.ndarray) -> None:
+        self.sets, self.labels = self.sets + sets, np.append(self.labels, labels)
+        self.model = Logistic(self.size).fit(_rows(self.sets), self.labels)
+
+
+def _calibrated(views: list[View], sets: list[list[np.ndarray]], target: np.ndarray) -> np.ndarray:
+    """The weights of both views and a bias that fit labelled documents best, by Newton's method."""
+    seen = np.column_stack([view.model.logits(_rows(own)) for view, own in zip(views, sets)] + [np.ones(len(target))])
+    weights = np.array([1.0, 0.0, 0.0])
+    for _ in range(30):
         chance = 1 / (1 + np.exp(-np.clip(seen @ weights, -30, 30)))
         curve = (seen * (chance * (1 - chance))[:, None]).T @ seen + 0.1 * np.eye(3)
         weights = weights - np.linalg.solve(curve, seen.T @ (chance - target) + 0.1 * (weights - [1.0, 0.0, 0.0]))
-    return models[0], models[1], weights
+    return weights
+
+
+def _sets(features: pa.Table | pa.RecordBatch) -> list[list[np.ndarray]]:
+    """The feature sets of both views."""
+    return [[np.frombuffer(x, np.int32) for x in features.column(name).to_pylist()] for name in ("words", "meta")]
+
+
+def _logits(features: DataFrame, views: list[View]) -> DataFrame:
+    """(id, text_logit, metadata_logit) of all documents."""
+    models = [view.model for view in views]
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            by_text, by_meta = (pa.array(model.logits(_rows(own))) for model, own in zip(models, _sets(batch)))
+            yield pa.RecordBatch.from_pydict({"id": batch.column("id"), "text_logit": by_text, "metadata_logit": by_meta})
+
+    return features.mapInArrow(judge, "id long, text_logit double, metadata_logit double")
+
+
+def _surest(logits: DataFrame, share: float) -> DataFrame:
+    """(id, view, label) of the unlabelled documents that each view is surest of, in the whole table."""
+    prior = float(np.log((share + 1e-6) / (1 - share + 1e-6)))
+    n_good = min(TAUGHT - 1, max(1, round(TAUGHT * share)))
+    parts = []
+    for k, name in enumerate(["text_logit", "metadata_logit"]):
+        value = F.col(name)
+        # A view without evidence repeats the prior, which teaches nothing.
+        good = logits.where(value > max(0.0, prior) + 1).orderBy(value.desc(), "id").limit(n_good)
+        bad = logits.where(value < min(0.0, prior) - 1).orderBy(value, "id").limit(TAUGHT - n_good)
+        parts += [part.select("id", F.lit(k).alias("view"), F.lit(label).alias("label")) for part, label in ((good, 1), (bad, 0))]
+    return parts[0].union(parts[1]).union(parts[2]).union(parts[3])
+
+
+def cotrain(features: DataFrame, known: DataFrame, sample: pa.Table) -> tuple[list[View], np.ndarray]:
+    """Both views, taught by the labelled ``sample`` and by each other, and the weights that calibrate them.
+
+    ``known`` has the ids of all labelled documents; the others are the pool.
+    """
+    target, sets = sample["label"].to_numpy().astype(float), _sets(sample)
+    apart = np.arange(len(target)) % 5 == 0
+    sizes = [(1 << WORD_BITS) + BYTE_CLASSES * 8, 1 << META_BITS]
+    views = [View(size, [own[i] for i in np.flatnonzero(~apart)], target[~apart]) for size, own in zip(sizes, sets)]
+    share = float(target[~apart].mean())
+    pool = known.select("id")
+    for _ in range(ROUNDS):
+        logits = stored(_logits(features, views), "quality-logits").where("id is not null").join(pool, "id", "left_anti")
+        chosen = stored(_surest(logits, share).coalesce(1), "quality-lessons")
+        lessons = features.join(F.broadcast(chosen), "id").dropDuplicates(["id", "view"]).toArrow().sort_by([("view", "ascending"), ("id", "ascending")])
+        if not len(lessons):
+            break
+        for k, view in enumerate(views):
+            taught = lessons.filter(pc.equal(lessons["view"], 1 - k))
+            view.learn(_sets(taught)[k], taught["label"].to_numpy().astype(float))
+        pool = pool.union(chosen.select("id"))
+    return views, _calibrated(views, [[own[i] for i in np.flatnonzero(apart)] for own in sets], target[apart])
 
 
 def score_quality(
@@ -143,32 +187,23 @@ def score_quality(
     rows = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"), F.array(*fields).alias("meta"))
     known = labels.select(F.col(id_column).cast("long").alias("id"), F.col(label_column).cast("int").alias("label")).where("label is not null")
     known = known.groupBy("id").agg(F.max("label").alias("label"))
-    n_known, n_all = known.count(), docs.count()
 
     def featured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             words = pa.array([f.tobytes() for f in _text_features(batch.column("text"))], pa.binary())
-            yield pa.RecordBatch.from_pydict({"id": batch.column("id"), "label": batch.column("label"), "meta": batch.column("meta"), "words": words})
+            meta = pa.array([np.array(x, np.int32).tobytes() for x in batch.column("meta").to_pylist()], pa.binary())
+            yield pa.RecordBatch.from_pydict({"id": batch.column("id"), "meta": meta, "words": words})
 
+    features = stored(rows.mapInArrow(featured, "id long, meta binary, words binary"), "quality-features")
     place = F.pmod(F.xxhash64("id", F.lit("sample")), F.lit(1 << 30)) / (1 << 30)
-    some = rows.where(place < min(1.0, SAMPLE / max(1, min(n_known, n_all - n_known)))).join(known, "id", "left")
-    rate = F.when(F.col("label").isNull(), SAMPLE / max(1, n_all - n_known)).otherwise(SAMPLE / max(1, n_known))
-    some = some.where(place < rate).select("id", "label", "meta", "text")
-    sample = some.mapInArrow(featured, "id long, label int, meta array<int>, words binary").toArrow().sort_by("id")
-    target = sample["label"].fill_null(-1).to_numpy()
+    some = known.where(place < SAMPLE / max(1, known.count()))
+    sample = features.join(some, "id").dropDuplicates(["id"]).toArrow().sort_by("id")
+    target = sample["label"].to_numpy()
     if not ((target == 0).sum() >= 5 and (target == 1).sum() >= 5):
         empty = F.lit(None).cast("double")
         return rows.select(F.col("id").alias(id_column), empty.alias("text_logit"), empty.alias("metadata_logit"), empty.alias("score"), F.lit(True).alias("kept"))
-    words = [np.frombuffer(x, np.int32) for x in sample["words"].to_pylist()]
-    text_model, meta_model, weights = cotrain(words, [np.array(x, np.int32) for x in sample["meta"].to_pylist()], target)
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            by_text = text_model.logits(_rows(_text_features(batch.column("text"))))
-            by_meta = meta_model.logits(_rows([np.array(x, np.int32) for x in batch.column("meta").to_pylist()]))
-            chance = 1 / (1 + np.exp(-np.clip(by_text * weights[0] + by_meta * weights[1] + weights[2], -500, 500)))
-            found = {"text_logit": by_text, "metadata_logit": by_meta, "score": chance, "kept": chance >= 0.5}
-            yield pa.RecordBatch.from_pydict({"id": batch.column("id"), **{k: pa.array(v) for k, v in found.items()}})
-
-    scored = rows.mapInArrow(score, "id long, text_logit double, metadata_logit double, score double, kept boolean")
-    return scored.withColumnRenamed("id", id_column)
+    views, weights = cotrain(features, known, sample)
+    by_text, by_meta, bias = weights.tolist()
+    total = F.col("text_logit") * by_text + F.col("metadata_logit") * by_meta + bias
+    scored = _logits(features, views).withColumn("score", 1 / (1 + F.exp(-total)))
+    return scored.withColumn("kept", F.col("score") >= 0.5).withColumnRenamed("id", id_column)

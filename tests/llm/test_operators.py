@@ -341,6 +341,21 @@ def test_quality_on_held_out_labels(spark):
     assert score_quality(docs, labels.limit(0), ["lang"]).where("kept and score is null").count() == 900
 
 
+def test_views_learn_from_unlabelled_documents_of_the_whole_table(spark):
+    """Documents made up for the test: 'awful' is never labelled, but always stands beside a bad source or word."""
+    rng = np.random.default_rng(3)
+    rows = []
+    for i in range(3000):
+        bad = i % 2 == 0
+        text = [f"w{k}" for k in rng.integers(0, 300, 30)] + (["awful"] if bad and i >= 300 else [])
+        rows.append((i, " ".join(text), "spam" if bad and i < 2900 else "news" if i < 2900 else "new"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    labels = docs.where("doc_id < 300").select("doc_id", F.expr("doc_id % 2").alias("good"))
+    scored = score_quality(docs, labels, ["source"]).where("doc_id >= 2900")
+    # Only the metadata view can tell the labelled ones apart; it teaches the text view what 'awful' means.
+    assert scored.where("(text_logit > 0) = (doc_id % 2 = 1)").count() >= 95
+
+
 def test_empty_tables_give_empty_results(spark, docs):
     none = docs.limit(0)
     assert link_near_copies(none).isEmpty() and remove_repeated_strings(none).isEmpty() and repetition_rules(none).isEmpty()
