@@ -28,6 +28,8 @@ ANCHOR_BYTES = 16
 # An anchor's pieces are kept together up to this count: under 1 MB for strings of 50 bytes.
 HOT = 1 << 13
 FILTER_BITS = 20
+# A bucket is searched in this many parts, so that most lookups stay in the processor's cache.
+PART_BITS = 4
 # Stands for a missing id: after all others.
 NO_ID = np.iinfo(np.int64).max
 
@@ -63,14 +65,24 @@ def _smallest_owners(bucket: pa.Table, length: int) -> pa.Table:
     numbers: dict[bytes, int] = {}
     sent = [x[:-1].split(bytes([SEPARATOR])) for x in bucket["pieces"].to_pylist()]
     which = [np.array([numbers.setdefault(p, len(numbers)) for p in part]) for part in sent]
+    # Pieces that may hold equal strings have equal anchors, and so lie in one part.
+    part_of = np.zeros(len(numbers), np.uint8)
+    for part, own in zip(which, blocks.unpacked(bucket["parts"], np.uint8)):
+        part_of[part] = own
+    by_part = np.argsort(part_of, kind="stable")
+    place = np.argsort(by_part)
+    which = [place[part] for part in which]
     owners = np.full(len(numbers), NO_ID)
     for part, low in zip(which, blocks.unpacked(bucket["low"], np.int64)):
         np.minimum.at(owners, part, low)
-    text = np.frombuffer(bytes([SEPARATOR]).join(numbers) + bytes([SEPARATOR]), np.uint8)
+    distinct = list(numbers)
+    text = np.frombuffer(bytes([SEPARATOR]).join([distinct[k] for k in by_part]) + bytes([SEPARATOR]), np.uint8)
     ends = np.flatnonzero(text == SEPARATOR)
     starts = np.append(0, ends[:-1] + 1)
     owner = np.repeat(owners, ends + 1 - starts)
-    at, first = repeated(text, length)
+    cuts = [0, *(ends[np.flatnonzero(np.diff(part_of[by_part]))] + 1), len(text)]
+    found = [repeated(text[a:b], length) for a, b in zip(cuts, cuts[1:])]
+    at, first = np.concatenate([a + f[0] for a, f in zip(cuts, found)]), np.concatenate([f[1] for f in found])
     if len(at):
         group = np.cumsum(first) - 1
         owner[at] = np.minimum.reduceat(owner[at], np.flatnonzero(first))[group]
@@ -136,22 +148,24 @@ def _ids(texts: pa.Table) -> np.ndarray:
     return texts["id"].fill_null(NO_ID).to_numpy()
 
 
-def _rows(block: int, full: np.ndarray, at: np.ndarray, pieces: list, keys: np.ndarray, low: np.ndarray, high: np.ndarray) -> pa.Table:
+def _rows(
+    block: int, full: np.ndarray, at: np.ndarray, pieces: list, parts: np.ndarray, keys: np.ndarray, low: np.ndarray, high: np.ndarray
+) -> pa.Table:
     """What a block sends to the buckets ``full``; ``at`` tells where each bucket begins in the keys."""
     return pa.table(
         {
             "bucket": pa.array(full, pa.int64()),
             "block": pa.array(np.full(len(full), block), pa.int64()),
             "pieces": pa.array(pieces, pa.binary()),
-            **{k: blocks.packed([x[at[b] : at[b + 1]] for b in full]) for k, x in (("keys", keys), ("low", low), ("high", high))},
+            **{k: blocks.packed([x[at[b] : at[b + 1]] for b in full]) for k, x in (("parts", parts), ("keys", keys), ("low", low), ("high", high))},
         }
     )
 
 
 def shared_pieces(dealt: DataFrame, bits: int, length: int, hot: int = HOT) -> DataFrame:
-    """Rows (bucket, block, pieces, keys, low, high) with the pieces of each block that others may have.
+    """Rows (bucket, block, pieces, parts, keys, low, high) with the pieces of each block that others may have.
 
-    ``low`` and ``high`` are the least and greatest id with each piece.  Where
+    ``parts`` tells the part of the bucket for each piece, ``low`` and ``high`` are the least and greatest id with each piece.  Where
     ``pieces`` is null, the keys are hashes of single strings, those of anchors
     that occur more than ``hot`` times.
     """
@@ -190,6 +204,7 @@ def shared_pieces(dealt: DataFrame, bits: int, length: int, hot: int = HOT) -> D
         anchors, keys, order = anchors[first], keys[first], order[first].tolist()
         at = blocks.limits(anchors, bits)
         full = np.flatnonzero(np.diff(at))
+        parts = (anchors >> np.uint64(64 - bits - PART_BITS) & np.uint64((1 << PART_BITS) - 1)).astype(np.uint8)
         end = bytes([SEPARATOR])
         texts_of = [end.join([data[k] for k in order[at[b] : at[b + 1]]]) + end for b in full]
         block = texts["block"][0].as_py() if len(texts) else 0
@@ -198,14 +213,14 @@ def shared_pieces(dealt: DataFrame, bits: int, length: int, hot: int = HOT) -> D
         split_full = np.flatnonzero(np.diff(split_at))
         return pa.concat_tables(
             [
-                _rows(block, full, at, texts_of, keys, low, high),
-                _rows(block, split_full, split_at, [None] * len(split_full), *split),
+                _rows(block, full, at, texts_of, parts, keys, low, high),
+                _rows(block, split_full, split_at, [None] * len(split_full), np.zeros(0, np.uint8), *split),
             ]
         )
 
     counts = blocks.frequencies(dealt, features, bits)
     sent = dealt.groupBy("block").cogroup(counts.groupBy("block"))
-    return sent.applyInArrow(send, "bucket long, block long, pieces binary, keys binary, low binary, high binary")
+    return sent.applyInArrow(send, "bucket long, block long, pieces binary, parts binary, keys binary, low binary, high binary")
 
 
 def remove_repeated_strings(

@@ -13,7 +13,7 @@ import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
-from cadence.llm import blocks, chat_format, katz, url_filter
+from cadence.llm import blocks, chat_format, katz, suffix_dedup, url_filter
 from cadence.llm.cotraining import score_quality
 from cadence.llm.decontaminate import align, find_benchmark_passages
 from cadence.llm.jaccard_join import link_near_copies
@@ -101,6 +101,28 @@ def test_repeated_finds_every_place():
     assert first.sum() == len(set(strings))
 
 
+def test_repeated_finds_strings_of_every_length():
+    rng = np.random.default_rng(5)
+    for length in range(1, 60):
+        text = np.append(np.tile(rng.choice(np.array([0, 65, 66, 255], np.uint8), 60, p=[0.2, 0.4, 0.38, 0.02]), 3), np.uint8(255))
+        places = collections.Counter(b for i in range(len(text) - length + 1) if b"\xff" not in (b := text[i : i + length].tobytes()))
+        at, first = repeated(text, length)
+        assert collections.Counter(text[i : i + length].tobytes() for i in at) == {s: n for s, n in places.items() if n > 1}
+        assert first.sum() == sum(n > 1 for n in places.values())
+
+
+def test_a_bucket_is_searched_in_small_parts(spark, monkeypatch):
+    """Texts made up for the test: pairs of equal ones, which meet in 64 buckets."""
+    words = F.concat_ws(" ", *[F.sha2(F.concat_ws("-", F.col("id") % 3000, F.lit(k)), 256) for k in range(8)])
+    docs = spark.range(6000).select(F.col("id").alias("doc_id"), words.alias("text"))
+    dealt, bits = blocks.deal(docs, "doc_id", "text")
+    bucket = shared_pieces(dealt, bits, 50).where("bucket = 0 and pieces is not null").toArrow()
+    sizes = []
+    monkeypatch.setattr(suffix_dedup, "repeated", lambda text, length: sizes.append(len(text)) or repeated(text, length))
+    suffix_dedup._smallest_owners(bucket, 50)
+    assert len(sizes) > 8 and max(sizes) < sum(sizes) / 4
+
+
 def test_repetition_measures(spark):
     rows = [(1, "a b c a b c\nq r\nq r\n"), (2, None), (3, ""), (4, "é #& <x>"), (5, "a b\n\na b")]
     got = {r["document"]["doc_id"]: r for r in repetition_rules(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
