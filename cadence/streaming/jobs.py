@@ -1,7 +1,7 @@
 """Structured Streaming versions of the ingestion and change jobs.
 
 Each job reads its raw input folder with ``readStream`` (explicit schema,
-bounded files per trigger) and hands every micro-batch to the same batch
+bounded bytes per trigger) and hands every micro-batch to the same batch
 code the batch jobs use, through ``foreachBatch`` and an exactly-once
 ``BatchSink``.  Progress lives in a checkpoint folder next to the outputs,
 so a stopped query restarts where it left off and a replayed batch is not
@@ -25,11 +25,15 @@ from cadence.sources import schemas
 from cadence.sources.tables import Tables, table_path
 from cadence.streaming.sink import BatchSink
 
-FILES_PER_TRIGGER = 1
+# Every micro-batch looks up stored tables, whatever its size.  So waiting files are taken
+# together up to this size, and the lookups grow with the bytes that arrive, not with the files.
+BYTES_PER_TRIGGER = 1 << 30
 
 
-def _source(spark: SparkSession, path: str, schema: T.StructType, files_per_trigger: int) -> DataFrame:
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(path)
+def _source(spark: SparkSession, path: str, schema: T.StructType, files_per_trigger: int | None) -> DataFrame:
+    """The files at ``path`` as a stream, in micro-batches of so many files, or else of ``BYTES_PER_TRIGGER``."""
+    limit = ("maxFilesPerTrigger", files_per_trigger) if files_per_trigger else ("maxBytesPerTrigger", BYTES_PER_TRIGGER)
+    return spark.readStream.schema(schema).option(*limit).parquet(path)
 
 
 def _run(stream: DataFrame, handler, checkpoint: str, name: str) -> None:
@@ -61,7 +65,7 @@ def stream_append_logs(
     root: str,
     output: str | None = None,
     source: str | None = None,
-    files_per_trigger: int = FILES_PER_TRIGGER,
+    files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Validate and append log submissions as they arrive; returns all outcomes so far.
 
@@ -93,7 +97,7 @@ def stream_access_log(
     root: str,
     output: str | None = None,
     source: str | None = None,
-    files_per_trigger: int = FILES_PER_TRIGGER,
+    files_per_trigger: int | None = 1,
     min_level: str = "debug",
 ) -> DataFrame:
     """Classify, redact, attribute and write request records as they arrive.
@@ -187,7 +191,7 @@ def stream_apply_log_changes(
     root: str,
     output: str | None = None,
     source: str | None = None,
-    files_per_trigger: int = FILES_PER_TRIGGER,
+    files_per_trigger: int | None = 1,
 ) -> DataFrame:
     """Apply the log change feed as an upsert and delete stream; returns the outcome of every change so far.
 
@@ -283,7 +287,7 @@ def stream_rollup(
     root: str,
     output: str | None = None,
     source: str | None = None,
-    files_per_trigger: int = FILES_PER_TRIGGER,
+    files_per_trigger: int | None = 1,
     start: str = DEFAULT_START,
     end: str = DEFAULT_END,
 ) -> DataFrame:
