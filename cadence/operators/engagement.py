@@ -61,14 +61,16 @@ def weekly_digest(config: DataFrame, daily: DataFrame) -> DataFrame:
     met = met.groupBy("habit_id", _monday(last_day).alias("week_start")).agg(F.count("*").alias("periods_met"))
 
     # Weeks of the grid take part with nothing, so that each of them finds the running value of its period.
-    parts = logged.select("habit_id", "bucket_start", "week_start", "qty_sum", "log_count")
-    empty = grid.select("habit_id", "bucket_start", "week_start", F.lit(0).cast("decimal(22,2)").alias("qty_sum"), F.lit(0).cast("bigint").alias("log_count"))
+    # Only their rows are joined, on the keys of the other joins, so that the wide rows of the grid are dealt once.
+    parts = logged.select("habit_id", "bucket_start", "week_start", "qty_sum", "log_count", F.lit(False).alias("in_grid"))
+    nothing = F.lit(0).cast("decimal(22,2)").alias("qty_sum"), F.lit(0).cast("bigint").alias("log_count")
+    empty = grid.select("habit_id", "bucket_start", "week_start", *nothing, F.lit(True).alias("in_grid"))
     so_far = Window.partitionBy("habit_id", "bucket_start").orderBy("week_start")
-    running = parts.unionByName(empty).groupBy("habit_id", "bucket_start", "week_start").agg(*sums)
-    running = running.select("habit_id", "bucket_start", "week_start", *[F.sum(c).over(so_far).alias(c) for c in ("qty_sum", "log_count")])
+    running = parts.unionByName(empty).groupBy("habit_id", "bucket_start", "week_start").agg(*sums, F.max("in_grid").alias("in_grid"))
+    running = running.select("habit_id", F.col("bucket_start").alias("running_start"), "week_start", "in_grid", *[F.sum(c).over(so_far).alias(c) for c in ("qty_sum", "log_count")])
 
     found = grid.join(totals, ["habit_id", "week_start"], "left").join(met, ["habit_id", "week_start"], "left")
-    found = found.join(running, ["habit_id", "bucket_start", "week_start"], "left")
+    found = found.join(running.where("in_grid"), ["habit_id", "week_start"], "left").where("running_start <=> bucket_start")
     ratio = rollup.progress_ratio(value, F.col("target_per_period"))
     return found.select(
         "user_id",
