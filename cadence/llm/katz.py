@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import dataclasses
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,8 @@ from cadence.llm.blocks import joined, packed, unpacked
 
 END = np.uint64(0x5851F42D4C957F2D)
 HOT_SHARE = 1000
+# Texts that fill more than the least number of blocks are scored in this many rounds, each of which shuffles its share.
+ROUNDS = 4
 # Counts above this are not discounted.
 LARGE = 5
 PAIRS = "bucket long, contexts binary, n_next binary, next binary, counts binary"
@@ -71,16 +74,26 @@ def sequences(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray
 def _pairs(row: np.ndarray, hot: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Distinct pairs of a token row by bucket, context and successor, with counts, and where each token's pair is."""
     context = np.append(END, row[:-1]) if len(row) else row
-    after = (row >> np.uint64(32)).astype(np.uint32)
-    spread = np.isin(context, hot)
+    known, rank = np.unique(context, return_inverse=True)
+    order, first, key = _sorted_pairs(rank, (row >> np.uint64(32)).astype(np.uint32))
+    context, after = known[(key >> np.uint64(32)).astype(np.int64)], key.astype(np.uint32)
+    spread = np.isin(known, hot)[(key >> np.uint64(32)).astype(np.int64)]
     home = np.where(spread, tokens.mixed(context + after), context) >> np.uint64(64 - bits)
-    order = np.lexsort((after, context, home))
-    context, after, home = context[order], after[order], home[order]
-    first = np.ones(len(row), bool)
-    first[1:] = (context[1:] != context[:-1]) | (after[1:] != after[:-1])
+    by_home = np.argsort(home.astype(np.uint16) if bits <= 16 else home, kind="stable")
+    place = np.empty(len(key), np.int64)
+    place[by_home] = np.arange(len(key))
     slot = np.empty(len(row), np.int64)
-    slot[order] = np.cumsum(first) - 1
-    return home[first], context[first], after[first], slot
+    slot[order] = np.repeat(place, np.diff(np.append(first, len(row))))
+    return home[by_home], context[by_home], after[by_home], slot
+
+
+def _sorted_pairs(rank: np.ndarray, after: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Order of pairs by the rank of their context, then by successor; where each distinct pair begins in it; and these pairs, as one number each."""
+    key = rank.astype(np.uint64) << np.uint64(32) | after
+    order = np.argsort(key)
+    key = key[order]
+    first = np.flatnonzero(np.append(True, key[1:] != key[:-1])[: len(key)])
+    return order, first, key[first]
 
 
 def _pair_columns(home: np.ndarray, context: np.ndarray, after: np.ndarray, counts: np.ndarray) -> dict[str, pa.Array]:
@@ -185,15 +198,14 @@ def train(docs: DataFrame, text_column: str = "text") -> Model:
 
     def add_pairs(parts: pa.Table) -> pa.Table:
         n_next = joined(unpacked(parts["n_next"], np.uint32), np.uint32)
-        context = np.repeat(joined(unpacked(parts["contexts"], np.uint64), np.uint64), n_next)
+        known, rank = np.unique(joined(unpacked(parts["contexts"], np.uint64), np.uint64), return_inverse=True)
         after, counts = (joined(unpacked(parts[k], np.uint32), np.uint32) for k in ("next", "counts"))
-        order = np.lexsort((after, context))
-        context, after = context[order], after[order]
-        first = np.flatnonzero(np.append(True, (context[1:] != context[:-1]) | (after[1:] != after[:-1])))
+        order, first, key = _sorted_pairs(np.repeat(rank, n_next), after)
+        context, after = known[(key >> np.uint64(32)).astype(np.int64)], key.astype(np.uint32)
         counts = np.add.reduceat(counts[order].astype(np.int64), first)
         seen = np.bincount(np.minimum(counts, LARGE + 2), minlength=LARGE + 3)[1 : LARGE + 2]
         home = np.full(len(first), parts["bucket"][0].as_py())
-        return pa.table({**_pair_columns(home, context[first], after[first], counts), "seen": pa.array([seen.tolist()], pa.list_(pa.int64()))})
+        return pa.table({**_pair_columns(home, context, after, counts), "seen": pa.array([seen.tolist()], pa.list_(pa.int64()))})
 
     pairs = texts.select("text").mapInArrow(count_pairs, PAIRS).groupBy("bucket").applyInArrow(add_pairs, PAIRS + ", seen array<long>")
     pairs = blocks.stored(pairs, "katz-pairs")
@@ -242,8 +254,18 @@ def score(docs: DataFrame, model: Model, id_column: str = "doc_id", text_column:
     ``base_score`` that of its words alone, each (count + 0.5) / ``total``, and
     ``n_known`` counts tokens that the model has seen.  A null text is an end
     alone.  The struct ``document`` has the columns ``carry``.
+
+    Blocks are scored in rounds whose results are stored, so that questions and
+    answers of a part of the texts only are on disk at a time.
     """
-    dealt, _ = blocks.deal(docs, id_column, text_column, F.struct(*carry).alias("document"))
+    dealt, block_bits = blocks.deal(docs, id_column, text_column, F.struct(*carry).alias("document"))
+    rounds = 1 if 1 << block_bits <= blocks.LEAST_BLOCKS else ROUNDS
+    shares = [dealt.where(F.col("block") % rounds == k) for k in range(rounds)]
+    return reduce(DataFrame.unionByName, [blocks.stored(_scored(share, model), "katz-scores", "zstd") for share in shares])
+
+
+def _scored(dealt: DataFrame, model: Model) -> DataFrame:
+    """The scores of all texts in some blocks."""
     bits, total, discounts = model.bits, model.total, model.discounts
     hot = np.sort(np.array(list(model.hot), np.int64).view(np.uint64))
     hot_weights = np.array([model.hot[w] for w in hot.view(np.int64).tolist()])

@@ -6,6 +6,7 @@ import collections
 import math
 import os
 import re
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -181,6 +182,27 @@ def test_model_probabilities_match_a_plain_reading(docs, texts):
         assert r["n_tokens"] == len(row) and r["n_known"] == sum(count[w] > 0 for w in row)
 
 
+def test_scores_are_the_same_in_several_rounds(docs, monkeypatch):
+    model = katz.train(docs)
+    once = sorted(map(tuple, katz.score(docs, model).collect()), key=str)
+    monkeypatch.setattr(blocks, "LEAST_BLOCKS", 8)
+    monkeypatch.setattr(blocks, "BLOCK_BYTES", 1 << 12)
+    several = sorted(map(tuple, katz.score(docs, model).collect()), key=str)
+    assert [r[:3] for r in several] == [r[:3] for r in once] and len(once) == docs.count()
+    assert np.allclose([r[3:] for r in several], [r[3:] for r in once], rtol=1e-12)
+
+
+def test_stored_tables_leave_no_shuffled_files(spark):
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    before = disk.getAllFiles().size()
+    table = blocks.stored(spark.range(1000, numPartitions=50).repartition(3, "id"), "numbers")
+    for _ in range(50):
+        if disk.getAllFiles().size() <= before:
+            break
+        time.sleep(0.2)
+    assert disk.getAllFiles().size() <= before and table.count() == 1000
+
+
 def test_encoding_is_lossless_and_seeded(docs, texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE)
     codec, plain = Codec(open(path, "rb").read()), sentencepiece.SentencePieceProcessor(model_file=path)
