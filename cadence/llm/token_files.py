@@ -38,8 +38,8 @@ LONGEST_CODE = 16
 BLOCK = 256
 FILE_IDS = 1 << 20
 PART_IDS = 16 << 20
-# Words keep their ids between texts; the store is emptied when it holds this many.
-KNOWN_WORDS = 200_000
+# Words keep their ids between texts.  Once so many are stored, those not used again until the next so many are forgotten.
+KNOWN_WORDS = 400_000
 # This many new words are encoded at once.
 NEW_WORDS = 4096
 
@@ -53,6 +53,7 @@ class WordTokenizer:
     def __init__(self, tokenizer: str):
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.known: dict[bytes, bytes] = {}
+        self.before: dict[bytes, bytes] = {}
 
     def encode(self, texts: list[bytes | None], end: bytes) -> list[bytes]:
         """The ids of each text as 32-bit numbers, ``end`` last."""
@@ -60,8 +61,10 @@ class WordTokenizer:
         words = set(chain.from_iterable(split))
         new = [w for w in words if w not in self.known]
         if len(self.known) + len(new) > KNOWN_WORDS:
-            self.known.clear()
+            self.before, self.known = self.known, {}
             new = list(words)
+        self.known.update((w, self.before[w]) for w in new if w in self.before)
+        new = [w for w in new if w not in self.before]
         for start in range(0, len(new), NEW_WORDS):
             part = new[start : start + NEW_WORDS]
             encodings = self.tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)
@@ -181,7 +184,8 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     _tokenizer.cache_clear()
     total = np.zeros(0, np.int64)
     for batch in batches:
-        for ids in batch.column("ids").to_pylist():
+        for start in range(0, len(batch), 256):
+            ids = b"".join(batch.column("ids").slice(start, 256).to_pylist())
             found = np.bincount(np.frombuffer(ids, "<u4"), minlength=len(total))
             found[: len(total)] += total
             total = found
@@ -252,7 +256,8 @@ def write_token_files(encoded: DataFrame, path: str) -> None:
                 )
 
     coded = encoded.mapInArrow(code, CODED).repartition(parts, "part").sortWithinPartitions("part", "id", "codes")
-    coded.mapInArrow(_files, FILE).write.parquet(os.path.join(path, "files"))
+    # Readers hold a row group at a time, so each file has its own.
+    coded.mapInArrow(_files, FILE).write.option("parquet.block.row.count.limit", 1).parquet(os.path.join(path, "files"))
     # One row for each part; their number follows from the number of ids and stays small.
     sizes = spark.read.parquet(os.path.join(path, "files")).groupBy("part").agg(F.sum(F.aggregate("sizes", F.lit(0).cast("long"), lambda a, n: a + n)).alias("n"))
     before, rows = 0, []
