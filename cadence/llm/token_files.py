@@ -18,6 +18,7 @@ Spark writes and reads the tables, so a lost executor leaves no half-written fil
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -26,6 +27,7 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -38,44 +40,91 @@ LONGEST_CODE = 16
 BLOCK = 256
 FILE_IDS = 1 << 20
 PART_IDS = 16 << 20
-# Words keep their ids between texts.  Once so many are stored, those not used again until the next so many are forgotten.
+# Letters that begin a word, and the rest if it begins with another ASCII character.  Other letters may combine with
+# what follows them, or change with their case in other ways, so their words stay whole.
+LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
+SPLIT_WORD = rf"(?s)^(?P<letters>[{LETTERS}]+)(?P<rest>[\x00-@\[-`{{-\x7f].*)?$"
+LETTERS_ONLY = re.compile(f"[{LETTERS}]+")
+# Words, or their pieces, keep their ids between texts.  Once so many are stored, those not used again until the next so many are forgotten.
 KNOWN_WORDS = 400_000
-# This many new words are encoded at once.
+# This many new words, or lines of them, are encoded at once.
 NEW_WORDS = 4096
 
 
 # ---------------------------------------------------------------- token ids
 
 
+def _joined(values: pa.Array, limits: np.ndarray) -> pa.Array:
+    """The values between each two ``limits`` as one value."""
+    _, offsets, data = values.buffers()
+    offsets = np.frombuffer(offsets, np.int64)[limits]
+    return pa.Array.from_buffers(pa.large_binary(), len(limits) - 1, [None, pa.py_buffer(offsets), data])
+
+
 class WordTokenizer:
-    """Encodes with a tokenizer that drops white space and never joins what it separates, so each word is encoded once."""
+    """Encodes with a tokenizer that drops white space and never joins what it separates, so each word is encoded once.
 
-    def __init__(self, tokenizer: str):
+    With ``split_words``, the letters that begin a word and what follows them are encoded apart, once for all words that
+    share them in any case.  The tokenizer must then ignore case, separate letters from ASCII characters after them, and
+    mark the token that ends a run of letters.
+    """
+
+    def __init__(self, tokenizer: str, split_words: bool = True):
         self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.known: dict[bytes, bytes] = {}
-        self.before: dict[bytes, bytes] = {}
+        self.split_words = split_words
+        if split_words:
+            vocabulary, mark = self.tokenizer.get_vocab(), self.tokenizer.model.end_of_word_suffix
+            self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
+            self.ends[[i for token, i in vocabulary.items() if token.endswith(mark)]] = True
+        self.known: dict[str, bytes] = {}
+        self.before: dict[str, bytes] = {}
 
     def encode(self, texts: list[bytes | None], end: bytes) -> list[bytes]:
         """The ids of each text as 32-bit numbers, ``end`` last."""
-        split = [(text or b"").split() for text in texts]
-        words = set(chain.from_iterable(split))
-        new = [w for w in words if w not in self.known]
+        split = pc.ascii_split_whitespace(pa.array(texts, pa.large_binary()).cast(pa.large_string()).fill_null(""))
+        words = split.flatten().dictionary_encode()
+        parts = [words.dictionary]
+        if self.split_words:
+            found = pc.extract_regex(words.dictionary, SPLIT_WORD)
+            parts = [pc.utf8_lower(pc.struct_field(found, "letters").fill_null("")), pc.coalesce(pc.struct_field(found, "rest"), words.dictionary)]
+        pieces = pa.concat_arrays(parts).dictionary_encode()
+        ids = pa.array(self._ids(pieces.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.large_binary())
+        # From pieces to words, to the words of all texts, to texts.
+        ids = ids.take(pa.array(pieces.indices.to_numpy().reshape(len(parts), -1).T.ravel()))
+        ids = _joined(ids, np.arange(0, len(ids) + 1, len(parts))).take(words.indices)
+        return [text + end for text in _joined(ids, split.offsets.to_numpy()).to_pylist()]
+
+    def _ids(self, pieces: list[str]) -> list[bytes]:
+        """The ids of different pieces, each encoded unless it is known."""
+        new = [p for p in pieces if p not in self.known]
         if len(self.known) + len(new) > KNOWN_WORDS:
             self.before, self.known = self.known, {}
-            new = list(words)
-        self.known.update((w, self.before[w]) for w in new if w in self.before)
-        new = [w for w in new if w not in self.before]
+            new = pieces
+        self.known.update((p, self.before[p]) for p in new if p in self.before)
+        new = [p for p in new if p not in self.before]
+        if self.split_words:
+            self._encode_letters([p for p in new if LETTERS_ONLY.fullmatch(p)])
+            new = [p for p in new if p not in self.known]
         for start in range(0, len(new), NEW_WORDS):
             part = new[start : start + NEW_WORDS]
-            encodings = self.tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)
-            self.known.update((w, pack(f"<{len(e)}I", *e.ids)) for w, e in zip(part, encodings))
-        return [b"".join(map(self.known.__getitem__, words)) + end for words in split]
+            encodings = self.tokenizer.encode_batch_fast(part, add_special_tokens=False)
+            self.known.update((p, pack(f"<{len(e)}I", *e.ids)) for p, e in zip(part, encodings))
+        return [self.known[p] for p in pieces]
+
+    def _encode_letters(self, new: list[str]) -> None:
+        """Encode runs of letters, several in a line if there are many; the marked tokens tell where each ends."""
+        lines = [new[k::NEW_WORDS] for k in range(min(NEW_WORDS, len(new)))]
+        encodings = self.tokenizer.encode_batch_fast([" ".join(line) for line in lines], add_special_tokens=False)
+        ids = np.array(list(chain.from_iterable(e.ids for e in encodings)), "<u4")
+        ends = (4 * np.flatnonzero(self.ends[ids]) + 4).tolist()
+        data = ids.tobytes()
+        self.known.update(zip(chain.from_iterable(lines), (data[a:b] for a, b in zip([0, *ends], ends)), strict=True))
 
 
 @lru_cache(maxsize=1)
-def _tokenizer(tokenizer: str) -> WordTokenizer:
+def _tokenizer(tokenizer: str, split_words: bool) -> WordTokenizer:
     """One tokenizer for all tasks that a worker process runs."""
-    return WordTokenizer(tokenizer)
+    return WordTokenizer(tokenizer, split_words)
 
 
 def encode_texts(docs: DataFrame, end_id: int, id_column: str = "doc_id", text_column: str = "text", tokenizer_file: str | None = None) -> DataFrame:
@@ -89,10 +138,10 @@ def encode_texts(docs: DataFrame, end_id: int, id_column: str = "doc_id", text_c
     end = np.array([end_id], "<u4").tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = _tokenizer(tokenizer)
+        words = _tokenizer(tokenizer, tokenizer_file is None)
         for batch in batches:
-            for start in range(0, len(batch), 512):
-                part = batch.slice(start, 512)
+            for start in range(0, len(batch), 2048):
+                part = batch.slice(start, 2048)
                 ids = words.encode(part.column("text").cast(pa.binary()).to_pylist(), end)
                 yield pa.RecordBatch.from_pydict({"id": part.column("id"), "ids": pa.array(ids, pa.binary())})
 
